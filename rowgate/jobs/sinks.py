@@ -151,6 +151,73 @@ def sink_multi_path(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+
+# Reference SQL (DuckDB dialect) over the stored tables, registered as views
+# under their own names: the rows the jobs above return, for tests to compare.
+
+ROUTE_OK_SQL = """
+SELECT name, age, office, dt FROM ko_archive WHERE validation_errors = '[]'
+"""
+
+
+ROUTE_KO_SQL = """
+SELECT name, age, office, validation_errors, dt FROM ko_archive
+WHERE validation_errors IS NOT NULL AND validation_errors <> '[]'
+"""
+
+
+ROUTE_ALL_SQL = """
+SELECT name, age, office, validation_errors, dt FROM ko_archive
+"""
+
+
+ROUTE_UNVALIDATED_SQL = """
+SELECT person_id, 'ok' AS sink FROM person_profiles
+"""
+
+
+PROFILES_SQL = """
+SELECT * FROM person_profiles
+"""
+
+
+SINK_OVERWRITE_SQL = """
+SELECT name, age, office, validation_errors, dt FROM ko_archive WHERE age IS NOT NULL
+"""
+
+
+SINK_APPEND_SQL = """
+SELECT name, age, office, validation_errors, dt FROM ko_archive
+UNION ALL
+SELECT name, age, office, validation_errors, dt FROM ko_archive WHERE age IS NOT NULL
+"""
+
+
+SINK_KEEPS_FIRST_SQL = """
+SELECT name, age, office, validation_errors, dt FROM ko_archive WHERE age IS NULL
+"""
+
+
+SINK_MULTI_PATH_SQL = """
+SELECT 'first' AS target, name, age, office, validation_errors, dt FROM ko_archive
+UNION ALL
+SELECT 'second' AS target, name, age, office, validation_errors, dt FROM ko_archive
+"""
+
+
+SINK_JSON_ROUNDTRIP_SQL = """
+SELECT name, age, office, validation_errors, date_trunc('millisecond', dt) AS dt FROM ko_archive
+"""
+
+
+SINK_CSV_ROUNDTRIP_SQL = """
+SELECT nullif(trim(name, ' ' || chr(9)), '') AS name, age,
+    nullif(trim(office, ' ' || chr(9)), '') AS office,
+    nullif(trim(validation_errors, ' ' || chr(9)), '') AS validation_errors,
+    date_trunc('millisecond', dt) AS dt
+FROM ko_archive
+"""
+
 __all__ = [
     "route_all",
     "route_ko",
