@@ -6,11 +6,19 @@ session knows (JSON, CSV, Parquet, ORC, text, ...) works, with globs and
 ``key=value`` partition discovery. A declared schema fixes names, order and
 types; without one the data decides.
 
-JSON in ``DROPMALFORMED`` mode is read as text and parsed with ``from_json``
-and a corrupt-record column: Spark's JSON scan only parses the columns a query
-reads, so its own drop mode keeps or drops a line depending on the columns a
-later step uses. Parsing every declared field makes the result independent of
-that.
+JSON in ``DROPMALFORMED`` or ``FAILFAST`` mode (line-delimited, with a
+declared schema) is read as text and parsed with ``from_json`` and every
+declared field: Spark's JSON scan parses only the columns a query reads, so
+whether a line is dropped, or a read fails, would otherwise depend on the
+columns a later step uses. The default ``PERMISSIVE`` mode uses Spark's JSON
+scan, which keeps a nested value's text exactly as written.
+
+Caveat of the JSON scan in ``PERMISSIVE`` mode: a filter placed directly on
+a source column is pushed into the parser and judged on the values read
+before a line turned out malformed, so such a line can be dropped instead of
+becoming an all-NULL row. The engine's own routing filters on the rendered
+``validation_errors`` text, which never reaches the scan; filter raw JSON
+columns only after validation.
 """
 
 from __future__ import annotations
@@ -63,42 +71,63 @@ def declared_schema(source: dict) -> T.StructType | None:
     return schema_from_fields(fields)
 
 
-def _read_json_dropping_malformed(
-    spark: SparkSession, paths: list[str], schema: T.StructType, opts: dict[str, str]
-) -> DataFrame:
+def _json_lines(spark: SparkSession, paths: list[str], schema: T.StructType, opts: dict[str, str],
+                mode: str, file_path_column: str | None) -> DataFrame:
     file_opts = {k: v for k, v in opts.items() if k.lower() in _FILE_OPTIONS}
     parse_opts = {k: v for k, v in opts.items() if k.lower() not in _FILE_OPTIONS and k.lower() != "mode"}
-    parse_opts["columnNameOfCorruptRecord"] = CORRUPT_COLUMN
     lines = spark.read.options(**file_opts).text(paths)
     extra = [c for c in lines.columns if c != "value"]
-    with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
-    # explode(array(...)) evaluates the parse once per line, below the filter.
+    if file_path_column:
+        lines = lines.withColumn(file_path_column, F.col("_metadata.file_path"))
+        extra.append(file_path_column)
+    if mode == "FAILFAST":
+        parse_opts["mode"] = "FAILFAST"
+    fields = list(schema.fields)
+    if mode == "DROPMALFORMED" and CORRUPT_COLUMN not in schema.names:
+        fields.append(T.StructField(CORRUPT_COLUMN, T.StringType()))
+        parse_opts["columnNameOfCorruptRecord"] = CORRUPT_COLUMN
+    # explode(array(...)) parses each line once, below the filters that follow;
+    # a NULL parse is an empty or white-space line, which gives no row.
     parsed = lines.select(
-        F.explode(F.array(F.from_json("value", with_corrupt, parse_opts))).alias("r"), *extra
+        F.explode(F.array(F.from_json("value", T.StructType(fields), parse_opts))).alias("r"), *extra
     )
-    kept = parsed.filter(F.col("r").isNotNull() & F.col(f"r.{CORRUPT_COLUMN}").isNull())
+    kept = parsed.filter(F.col("r").isNotNull())
+    if mode == "DROPMALFORMED":
+        kept = kept.filter(F.col(f"r.{CORRUPT_COLUMN}").isNull())
     return kept.select(*[F.col("r")[f.name].alias(f.name) for f in schema.fields], *extra)
 
 
-def read_source(spark: SparkSession, source: dict, root: str | None = None) -> DataFrame:
+def _lower_keys(opts: dict[str, str]) -> dict[str, str]:
+    return {k.lower(): v for k, v in opts.items()}
+
+
+def read_source(spark: SparkSession, source: dict, root: str | None = None,
+                file_path_column: str | None = None) -> DataFrame:
     """Bind one source. Relative paths resolve against ``root``.
 
-    Any failure (missing key, missing path, bad schema, unknown format) is
-    raised as ``RuntimeError('Error reading sources: ...')``.
+    ``file_path_column`` adds a column holding each row's file URI. Any
+    failure (missing key, missing path, bad schema, unknown format) is raised
+    as ``RuntimeError('Error reading sources: ...')``.
     """
     try:
         fmt = source["format"]
         paths = source_paths(source, root)
         schema = declared_schema(source)
         opts = _options(source)
-        mode = opts.get("mode", "PERMISSIVE").upper()
-        if fmt.lower() == "json" and mode == "DROPMALFORMED" and schema is not None \
-                and opts.get("multiLine", "false").lower() != "true":
-            return _read_json_dropping_malformed(spark, paths, schema, opts)
+        low = _lower_keys(opts)
+        mode = low.get("mode", "PERMISSIVE").upper()
+        if fmt.lower() == "json" and schema is not None and mode in ("DROPMALFORMED", "FAILFAST") \
+                and low.get("multiline", "false").lower() != "true" and "encoding" not in low and "charset" not in low:
+            df = _json_lines(spark, paths, schema, opts, mode, file_path_column)
+            df.schema  # resolve now, so a missing path fails here
+            return df
         reader = spark.read.format(fmt).options(**opts)
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.load(paths)
+        df = reader.load(paths)
+        if file_path_column:
+            df = df.withColumn(file_path_column, F.col("_metadata.file_path"))
+        return df
     except Exception as e:
         raise RuntimeError(f"{ERROR_READING_SOURCES}: {e}") from e
 
