@@ -116,16 +116,27 @@ def routed_rows(df: DataFrame, columns: list[str], extra: dict | None = None) ->
     return df.filter(errors.isNotNull()).select(*out)
 
 
-def rules_for(spark: SparkSession, tables_dir: str, source_name: str) -> list[dict]:
-    """The rules ``field_rules`` lists for a source, in position order (a small fixed table)."""
+def rules_by_source(spark: SparkSession, tables_dir: str) -> dict[str, list[dict]]:
+    """Every source's rules from ``field_rules``, in position order.
+
+    ``field_rules`` is configuration (a few rows per source), so it is read
+    once and turned into validation lists on the driver.
+    """
     rows = (
         table(spark, tables_dir, "field_rules")
-        .filter(F.col("source_name") == source_name)
-        .orderBy("position", "rule_id")
-        .select("field", "rule")
+        .select("source_name", "position", "rule_id", "field", "rule")
+        .orderBy("source_name", "position", "rule_id")
         .collect()
     )
-    return [{"field": r["field"], "validations": [r["rule"]]} for r in rows]
+    out: dict[str, list[dict]] = {}
+    for r in rows:
+        out.setdefault(r["source_name"], []).append({"field": r["field"], "validations": [r["rule"]]})
+    return out
+
+
+def rules_for(spark: SparkSession, tables_dir: str, source_name: str) -> list[dict]:
+    """The rules ``field_rules`` lists for one source, in position order."""
+    return rules_by_source(spark, tables_dir).get(source_name, [])
 
 
 def run_dir(spark: SparkSession, label: str) -> str:
@@ -145,6 +156,7 @@ __all__ = [
     "landing_root",
     "ok_ko_sinks",
     "routed_rows",
+    "rules_by_source",
     "rules_for",
     "run_dir",
     "source_folder",
