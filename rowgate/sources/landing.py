@@ -126,7 +126,9 @@ def materialize_landing(spark: SparkSession, files: DataFrame, lines: DataFrame,
     run_id = uuid.uuid4().hex[:12]
     chunk_root = join(root, f"_chunks-{run_id}")
     manifest_path = join(root, f"_manifest-{run_id}")
-    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    # As many ranges as the input has splits (one per ~128 MB read), so the
+    # shuffle grows with the data; never fewer than the cluster's cores.
+    n = partitions or max(lines.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
     ordered = (
         lines.select("file_id", "line_no", "line")
         .repartitionByRange(n, "file_id", "line_no")
