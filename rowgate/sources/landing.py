@@ -13,10 +13,14 @@ single huge file (a bulk export may hold a tenth of all lines) is spread over
 many tasks instead of landing on one. Each task streams its sorted slice into
 one chunk file per file it touches; a second, per-file step appends the few
 chunks of each file in order. Only that byte copy is sequential per file,
-which producing a single file requires anyway. Both steps are idempotent, so
-a retried or speculative task rewrites the same bytes; chunks are removed only
-after the whole job has succeeded. The job runs eagerly and the returned
-DataFrame reads its manifest, so evaluating it again never rewrites files.
+which producing a single file requires anyway.
+
+Lost executors and duplicate task attempts are safe: chunk names carry the
+task attempt id and only the paths reported by the attempt Spark keeps are
+used; a final file is written under a temporary name and moved into place.
+Chunks are removed only after the whole job has succeeded. The job runs
+eagerly and the returned DataFrame reads its manifest, so evaluating it again
+never rewrites files.
 """
 
 from __future__ import annotations
@@ -27,6 +31,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyarrow import fs as pafs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,9 +49,15 @@ def open_fs(path: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(path)
 
 
+def _attempt_id() -> int:
+    context = TaskContext.get()
+    return context.taskAttemptId() if context is not None else 0
+
+
 def _write_chunks(chunk_root: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fs, base = open_fs(chunk_root)
+        attempt = _attempt_id()
         done = []
         state = {"file": None, "first": None, "count": 0, "stream": None, "path": None}
         last_key = None
@@ -81,7 +92,7 @@ def _write_chunks(chunk_root: str):
                     close()
                     state.update(file=file_id, first=int(klno[s]), count=0)
                     fs.create_dir(f"{base}/{file_id}", recursive=True)
-                    state["path"] = f"{base}/{file_id}/{state['first']:020d}"
+                    state["path"] = f"{base}/{file_id}/{state['first']:020d}-{attempt}"
                     state["stream"] = fs.open_output_stream(state["path"])
                 state["stream"].write(("\n".join(text[s:e]) + "\n").encode("utf-8"))
                 state["count"] += int(e - s)
@@ -95,6 +106,7 @@ def _write_chunks(chunk_root: str):
 def _concat_files(root: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fs, base = open_fs(root)
+        attempt = _attempt_id()
         for batch in batches:
             rows = []
             for rec in batch.itertuples(index=False):
@@ -102,7 +114,8 @@ def _concat_files(root: str):
                 parent = target.rsplit("/", 1)[0]
                 fs.create_dir(parent, recursive=True)
                 chunks = sorted(rec.chunks, key=lambda c: c["first_line"]) if rec.chunks is not None else []
-                with fs.open_output_stream(target) as out:
+                temporary = f"{parent}/.{rec.file_id}-{attempt}.tmp"
+                with fs.open_output_stream(temporary) as out:
                     for c in chunks:
                         with fs.open_input_stream(c["path"]) as src:
                             while True:
@@ -110,6 +123,7 @@ def _concat_files(root: str):
                                 if not buf:
                                     break
                                 out.write(buf)
+                fs.move(temporary, target)
                 lines = int(rec.lines) if rec.lines == rec.lines and rec.lines is not None else 0
                 rows.append((int(rec.file_id), rec.file_name, lines))
             yield pd.DataFrame(rows, columns=["file_id", "file_name", "lines"])
