@@ -152,7 +152,7 @@ def sink_multi_path(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB dialect) over the stored tables, registered as views
+# Expected rows as SQL (DuckDB dialect) over the stored tables, registered as views
 # under their own names: the rows the jobs above return, for tests to compare.
 
 ROUTE_OK_SQL = """

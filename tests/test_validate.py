@@ -1,4 +1,6 @@
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rowgate import validate_fields
@@ -132,3 +134,19 @@ def test_validation_is_one_codegen_projection(spark):
     plan = validate_fields(df, STANDARD)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["office", "age", "name"]),
+                          st.lists(st.sampled_from(["notEmpty", "notNull"]), max_size=3)), max_size=6))
+def test_repeating_rules_changes_nothing(spark, entries):
+    df = spark.createDataFrame([(1, "", None, "n"), (2, "x", 3, ""), (3, None, None, None)],
+                               "id int, office string, age int, name string")
+    rules = [{"field": f, "validations": r} for f, r in entries]
+    once = []
+    for f, r in entries:
+        for name in r:
+            if (f, name) not in once:
+                once.append((f, name))
+    deduped = [{"field": f, "validations": [name]} for f, name in once]
+    assert labels(df, rules + rules) == labels(df, deduped) == labels(df, rules)
