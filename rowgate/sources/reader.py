@@ -11,7 +11,8 @@ declared schema) is read as text and parsed with ``from_json`` and every
 declared field: Spark's JSON scan parses only the columns a query reads, so
 whether a line is dropped, or a read fails, would otherwise depend on the
 columns a later step uses. The default ``PERMISSIVE`` mode uses Spark's JSON
-scan, which keeps a nested value's text exactly as written.
+scan, which keeps a nested value's text exactly as written. Inferred JSON
+schemas treat keys as case-sensitive, as JSON does (``Name`` is not ``name``).
 
 Caveat of the JSON scan in ``PERMISSIVE`` mode: a filter placed directly on
 a source column is pushed into the parser and judged on the values read
@@ -97,6 +98,32 @@ def _json_lines(spark: SparkSession, paths: list[str], schema: T.StructType, opt
     return kept.select(*[F.col("r")[f.name].alias(f.name) for f in schema.fields], *extra)
 
 
+def _case_sensitive(spark: SparkSession) -> bool:
+    return spark.conf.get("spark.sql.caseSensitive", "false").lower() == "true"
+
+
+def _inferred_json(spark: SparkSession, paths: list[str], opts: dict[str, str],
+                   file_path_column: str | None) -> DataFrame:
+    """Infer a JSON schema the way JSON spells keys: case counts.
+
+    Inference runs in a child session that resolves names case-sensitively.
+    When no two inferred names differ only in case, the table is read in the
+    caller's session with that schema; otherwise it stays in the child
+    session, the only place such a table can exist.
+    """
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    inferred = exact.read.format("json").options(**opts).load(paths)
+    lowered = [n.lower() for n in inferred.columns]
+    if len(set(lowered)) == len(lowered):
+        df = spark.read.format("json").options(**opts).schema(inferred.schema).load(paths)
+    else:
+        df = inferred
+    if file_path_column:
+        df = df.withColumn(file_path_column, F.col("_metadata.file_path"))
+    return df
+
+
 def _lower_keys(opts: dict[str, str]) -> dict[str, str]:
     return {k.lower(): v for k, v in opts.items()}
 
@@ -121,6 +148,8 @@ def read_source(spark: SparkSession, source: dict, root: str | None = None,
             df = _json_lines(spark, paths, schema, opts, mode, file_path_column)
             df.schema  # resolve now, so a missing path fails here
             return df
+        if schema is None and fmt.lower() == "json" and not _case_sensitive(spark):
+            return _inferred_json(spark, paths, opts, file_path_column)
         reader = spark.read.format(fmt).options(**opts)
         if schema is not None:
             reader = reader.schema(schema)

@@ -150,3 +150,18 @@ def test_declared_types_from_json(spark, tmp):
     assert first.l == 5000000000 and first.sh == -3 and first.bi == bytearray(b"ab")
     assert first.ts.microsecond == 123456
     assert all(v is None for v in got[1])
+
+
+def test_inferred_json_keeps_keys_that_differ_only_in_case(spark, tmp):
+    # Made-up lines whose keys differ only in case.
+    path = write_lines(os.path.join(tmp, "k.json"), ['{"name":"a","age":1}', '{"Name":"B","age":2}'])
+    df = read_source(spark, {"name": "k", "format": "json", "paths": [path]})
+    assert sorted(df.columns) == ["Name", "age", "name"]
+    assert sorted(map(tuple, df.select("name", "Name").collect()), key=repr) == sorted([("a", None), (None, "B")], key=repr)
+
+
+def test_inferred_json_without_collisions_stays_in_the_session(spark, tmp):
+    path = write_lines(os.path.join(tmp, "c.json"), CLEAN)
+    df = read_source(spark, {"name": "c", "format": "json", "paths": [path], "schema": []})
+    assert df.sparkSession is spark
+    assert df.schema.simpleString() == "struct<age:bigint,name:string,office:string>"
