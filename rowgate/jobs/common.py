@@ -40,8 +40,20 @@ _landing_lock = threading.Lock()
 _landing_roots: dict[tuple[str, str], str] = {}
 
 
+LANDING_ROOT_CONF = "spark.rowgate.landing.root"
+
+
 def landing_root(spark: SparkSession, tables_dir: str) -> str:
-    """The folder holding ``landing/...`` laid out from the tables, built once per session."""
+    """The folder holding ``landing/<source>/ingest_date=<day>/<file>``.
+
+    Where the landed files already exist, set ``spark.rowgate.landing.root``
+    to the folder holding ``landing/`` and they are read in place. Otherwise
+    the files are laid out from the ``landing_files`` and ``landing_lines``
+    tables, once per session and tables folder.
+    """
+    existing = spark.conf.get(LANDING_ROOT_CONF, None)
+    if existing:
+        return existing
     key = (spark.sparkContext.applicationId, tables_dir)
     with _landing_lock:
         if key not in _landing_roots:

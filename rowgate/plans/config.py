@@ -20,7 +20,7 @@ are valid.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from rowgate.errors import (
     ERROR_PROCESSING_SINK,
@@ -189,5 +189,3 @@ def first_fault(body: object, step_types: Iterable[str] | None = None) -> str |
         return e.phrase
     return None
 
-
-StepFunction = Callable[..., object]

@@ -53,6 +53,3 @@ def schema_from_fields(fields: list[dict]) -> T.StructType:
         out.append(T.StructField(name, type_for(entry["type"]), True))
     return T.StructType(out)
 
-
-def ddl(schema: T.StructType) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
