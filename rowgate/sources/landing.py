@@ -11,7 +11,7 @@ file with no lines is written empty.
 How it scales: lines are range-partitioned on ``(file_id, line_no)``, so a
 single huge file (a bulk export may hold a tenth of all lines) is spread over
 many tasks instead of landing on one. Each task streams its sorted slice into
-one chunk file per file it touches; a second, per-file step appends the few
+one chunk file per file it touches, straight from Arrow buffers; a second, per-file step appends the few
 chunks of each file in order. Only that byte copy is sequential per file,
 which producing a single file requires anyway.
 
@@ -30,6 +30,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -54,8 +56,19 @@ def _attempt_id() -> int:
     return context.taskAttemptId() if context is not None else 0
 
 
+def _line_bytes(lines: pa.Array) -> tuple[pa.Buffer, np.ndarray]:
+    """Each line followed by a line feed, as one data buffer and per-line offsets.
+
+    The joining runs in Arrow's compute kernels: no Python object is made per line.
+    """
+    joined = pc.binary_join_element_wise(pc.fill_null(lines, ""), "", "\n")
+    width = np.int64 if pa.types.is_large_string(joined.type) else np.int32
+    offsets = np.frombuffer(joined.buffers()[1], dtype=width)[joined.offset: joined.offset + len(joined) + 1]
+    return joined.buffers()[2], offsets
+
+
 def _write_chunks(chunk_root: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, base = open_fs(chunk_root)
         attempt = _attempt_id()
         done = []
@@ -69,23 +82,22 @@ def _write_chunks(chunk_root: str):
                 state["stream"] = None
 
         for batch in batches:
-            if batch.empty:
+            if batch.num_rows == 0:
                 continue
-            fid = batch["file_id"].to_numpy()
-            lno = batch["line_no"].to_numpy()
+            fid = batch.column("file_id").to_numpy(zero_copy_only=False)
+            lno = batch.column("line_no").to_numpy(zero_copy_only=False)
             # Rows arrive sorted, so a repeated (file_id, line_no) follows its twin.
-            dup = np.zeros(len(batch), dtype=bool)
+            dup = np.zeros(batch.num_rows, dtype=bool)
             dup[1:] = (fid[1:] == fid[:-1]) & (lno[1:] == lno[:-1])
             dup[0] = last_key == (int(fid[0]), int(lno[0]))
             last_key = (int(fid[-1]), int(lno[-1]))
-            kept = batch[~dup]
-            if kept.empty:
+            keep = ~dup
+            if not keep.any():
                 continue
-            kfid = kept["file_id"].to_numpy()
+            kfid, klno = fid[keep], lno[keep]
+            data, offsets = _line_bytes(batch.column("line").filter(pa.array(keep)))
             starts = np.flatnonzero(np.r_[True, kfid[1:] != kfid[:-1]])
-            ends = np.r_[starts[1:], len(kept)]
-            text = kept["line"].tolist()
-            klno = kept["line_no"].to_numpy()
+            ends = np.r_[starts[1:], len(kfid)]
             for s, e in zip(starts, ends):
                 file_id = int(kfid[s])
                 if file_id != state["file"]:
@@ -94,11 +106,16 @@ def _write_chunks(chunk_root: str):
                     fs.create_dir(f"{base}/{file_id}", recursive=True)
                     state["path"] = f"{base}/{file_id}/{state['first']:020d}-{attempt}"
                     state["stream"] = fs.open_output_stream(state["path"])
-                state["stream"].write(("\n".join(text[s:e]) + "\n").encode("utf-8"))
+                lo, hi = int(offsets[s]), int(offsets[e])
+                state["stream"].write(data.slice(lo, hi - lo))
                 state["count"] += int(e - s)
         close()
         if done:
-            yield pd.DataFrame(done, columns=["file_id", "first_line", "path", "lines"])
+            yield pa.RecordBatch.from_pylist(
+                [dict(zip(("file_id", "first_line", "path", "lines"), row)) for row in done],
+                schema=pa.schema([("file_id", pa.int64()), ("first_line", pa.int64()),
+                                  ("path", pa.string()), ("lines", pa.int64())]),
+            )
 
     return run
 
@@ -148,7 +165,7 @@ def materialize_landing(spark: SparkSession, files: DataFrame, lines: DataFrame,
         .repartitionByRange(n, "file_id", "line_no")
         .sortWithinPartitions("file_id", "line_no")
     )
-    chunks = ordered.mapInPandas(_write_chunks(chunk_root), _CHUNK_SCHEMA)
+    chunks = ordered.mapInArrow(_write_chunks(chunk_root), _CHUNK_SCHEMA)
     per_file = chunks.groupBy("file_id").agg(
         F.sum("lines").alias("lines"),
         F.collect_list(F.struct("first_line", "path")).alias("chunks"),
