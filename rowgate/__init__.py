@@ -28,7 +28,7 @@ from rowgate.operators.route import route
 from rowgate.operators.sink import write_sink, write_sinks
 from rowgate.operators.validate import ERROR_COLUMN, validate_fields
 from rowgate.plans.config import check_config
-from rowgate.plans.pipeline import build_tables, run_flow
+from rowgate.plans.flow import build_tables, run_flow
 from rowgate.sources.reader import read_source, read_sources
 from rowgate.sources.schema import schema_from_fields
 
