@@ -236,6 +236,11 @@ def read_csv_by_layout(spark: SparkSession, files: DataFrame, root: str, source_
     return out
 
 
+def landing_source(file_path_col):
+    """The source name in a ``.../landing/<source>/ingest_date=<day>/<file>`` URI column."""
+    return F.regexp_extract(file_path_col, r"landing/([^/]+)/[^/]+/[^/]+$", 1)
+
+
 def landing_file_name(file_path_col):
     """The ``landing/<source>/ingest_date=<day>/<file>`` part of a file URI column."""
     return F.regexp_extract(file_path_col, r"(landing/[^/]+/ingest_date=[^/]+/[^/]+)$", 1)

@@ -26,15 +26,11 @@ from rowgate.operators.add_fields import add_fields
 from rowgate.operators.route import route
 from rowgate.operators.sink import write_to_paths
 from rowgate.operators.validate import validate_fields
+from rowgate.sources.landing import landing_source
 from rowgate.sources.reader import declared_schema
 from rowgate.workspace import join
 
 
-def landing_source_name(file_path_col):
-    """``hq_people`` from ``.../landing/hq_people/ingest_date=.../file.json``."""
-    return F.regexp_extract(file_path_col, r"landing/([^/]+)/[^/]+/[^/]+$", 1)
-
-
 def start_ingest_stream(
     spark: SparkSession,
     source: dict,
@@ -67,7 +63,7 @@ def start_ingest_stream(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.load(path)
     if with_source_name:
-        stream = stream.withColumn("source_name", landing_source_name(F.col("_metadata.file_path")))
+        stream = stream.withColumn("source_name", landing_source(F.col("_metadata.file_path")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         run_ts = dt.datetime.now(dt.timezone.utc)
