@@ -165,3 +165,11 @@ def test_inferred_json_without_collisions_stays_in_the_session(spark, tmp):
     df = read_source(spark, {"name": "c", "format": "json", "paths": [path], "schema": []})
     assert df.sparkSession is spark
     assert df.schema.simpleString() == "struct<age:bigint,name:string,office:string>"
+
+
+def test_declared_corrupt_record_column_keeps_the_raw_line(spark, tmp):
+    path = write_lines(os.path.join(tmp, "c.json"), CORRUPT)
+    fields = PERSON_FIELDS + [{"field": "_corrupt_record", "type": "STRING"}]
+    df = read_source(spark, {"name": "c", "format": "JSON", "paths": [path], "schema": fields})
+    bad = sorted(r._corrupt_record for r in df.collect() if r._corrupt_record is not None)
+    assert bad == sorted([CORRUPT[3], CORRUPT[4]])
