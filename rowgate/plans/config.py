@@ -136,11 +136,23 @@ def _inside(path: str, folder: str) -> bool:
     return path == folder or path.startswith(folder.rstrip("/") + "/")
 
 
+_GLOB = set("*?[{")
+
+
+def _protected(path: str) -> str:
+    """The folder a source path reads from: a pattern protects its fixed prefix."""
+    parts = path.split("/")
+    for i, part in enumerate(parts):
+        if _GLOB & set(part):
+            return "/".join(parts[:i]) or "/"
+    return path
+
+
 def _check_sinks(doc: dict, sources: list[dict], step_names: list[str],
                  source_root: str | None, sink_root: str | None) -> None:
     sinks = _as_list(doc.get("sinks"), "sinks", ERROR_PROCESSING_SINK)
     known = {s["name"] for s in sources} | set(step_names)
-    source_paths = [normalize(resolve(source_root, p)) for s in sources for p in _paths(s["paths"])]
+    source_paths = [_protected(normalize(resolve(source_root, p))) for s in sources for p in _paths(s["paths"])]
     for i, sink in enumerate(sinks):
         if not isinstance(sink, dict):
             raise ConfigError(ERROR_PROCESSING_SINK, f"sink {i} is not an object")
