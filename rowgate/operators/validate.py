@@ -36,12 +36,13 @@ def rule_pairs(validations: list[dict] | None) -> list[tuple[str, str]]:
 
 def rule_flags(df: DataFrame, pairs: list[tuple[str, str]]) -> list[tuple[str, Column]]:
     """For each pair, its message and the boolean column that flags a broken row."""
+    fields = list(dict.fromkeys(field for field, _ in pairs))
+    types = dict(zip(fields, (f.dataType for f in df.select(*[F.col(f) for f in fields]).schema.fields))) \
+        if fields else {}
     out = []
     for field, name in pairs:
         predicate, template = rule(name)
-        column = F.col(field)
-        data_type = df.select(column).schema.fields[0].dataType
-        out.append((template.format(field=field), predicate(column, data_type)))
+        out.append((template.format(field=field), predicate(F.col(field), types[field])))
     return out
 
 
