@@ -101,28 +101,35 @@ def run_flow(spark: SparkSession, config: object, *, steps: dict[str, Step] | No
     """Check, bind, transform and write a whole document.
 
     Sinks run in order and the first failure stops the run; earlier writes
-    stay. A table feeding several sink writes is persisted for the run (memory
-    spilling to disk) so its source is scanned and parsed once, and released
-    at the end; ``persist=False`` turns that off.
+    stay. A table feeding several sink writes is persisted (memory spilling
+    to disk) so its source is scanned and parsed once, and released as soon
+    as its last sink is written, so at most the tables still needed are
+    held; ``persist=False`` turns this off.
     """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     sink_root = sink_root if sink_root is not None else source_root
     doc = checked(config, steps, source_root, sink_root, bound)
     tables = build_tables(spark, doc, steps=steps, run_ts=run_ts, source_root=source_root,
                           sink_root=sink_root, bound=bound)
-    uses = Counter()
+    remaining = Counter()
     for sink in doc["sinks"]:
         paths = sink["paths"]
-        uses[sink["input"]] += 1 if isinstance(paths, str) else len(paths)
-    held = []
+        remaining[sink["input"]] += 1 if isinstance(paths, str) else len(paths)
+    held: dict[str, DataFrame] = {}
     try:
         if persist:
-            for name, n in uses.items():
+            for name, n in remaining.items():
                 if n > 1 and name in tables:
                     tables[name] = tables[name].persist(StorageLevel.MEMORY_AND_DISK)
-                    held.append(tables[name])
-        write_sinks(tables, doc["sinks"], sink_root)
+                    held[name] = tables[name]
+        for sink in doc["sinks"]:
+            write_sinks(tables, [sink], sink_root)
+            name = sink["input"]
+            paths = sink["paths"]
+            remaining[name] -= 1 if isinstance(paths, str) else len(paths)
+            if remaining[name] <= 0 and name in held:
+                held.pop(name).unpersist()
     finally:
-        for df in held:
+        for df in held.values():
             df.unpersist()
     return RunResult(run_ts=run_ts, tables=tables)

@@ -135,3 +135,10 @@ def test_plan_has_no_shuffle_and_no_python(spark, tmp):
 
 def test_empty_lists_are_valid(spark):
     assert run_flow(spark, {"sources": [], "transformations": [], "sinks": []}).tables == {}
+
+
+def test_tables_are_released_after_their_last_sink(spark, tmp):
+    out = os.path.join(tmp, "out")
+    result = run_flow(spark, document([person_folder(tmp)], out))
+    assert not result.tables["person_inputs"].storageLevel.useMemory
+    assert not result.tables["person_inputs"].is_cached
