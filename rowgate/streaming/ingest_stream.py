@@ -31,6 +31,26 @@ from rowgate.sources.reader import declared_schema
 from rowgate.workspace import join
 
 
+def batch_writer(validations: list[dict], fields: list[dict], ok_path: str, ko_path: str,
+                 ok_format: str = "csv", ko_format: str = "json"):
+    """The per-micro-batch step: validate, stamp with the batch's instant, write ok and ko.
+
+    Each batch replaces its own ``batch=<id>`` folder, so running a batch id
+    again leaves the same rows as running it once.
+    """
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        run_ts = dt.datetime.now(dt.timezone.utc)
+        labelled = add_fields(validate_fields(batch, validations), fields, run_ts)
+        labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_to_paths(route(labelled, "ok"), ok_format, "overwrite", [join(ok_path, f"batch={batch_id}")])
+            write_to_paths(route(labelled, "ko"), ko_format, "overwrite", [join(ko_path, f"batch={batch_id}")])
+        finally:
+            labelled.unpersist()
+
+    return write_batch
+
+
 def start_ingest_stream(
     spark: SparkSession,
     source: dict,
@@ -65,16 +85,7 @@ def start_ingest_stream(
     if with_source_name:
         stream = stream.withColumn("source_name", landing_source(F.col("_metadata.file_path")))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        run_ts = dt.datetime.now(dt.timezone.utc)
-        labelled = add_fields(validate_fields(batch, validations), fields, run_ts)
-        labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_to_paths(route(labelled, "ok"), ok_format, "overwrite", [join(ok_path, f"batch={batch_id}")])
-            write_to_paths(route(labelled, "ko"), ko_format, "overwrite", [join(ko_path, f"batch={batch_id}")])
-        finally:
-            labelled.unpersist()
-
+    write_batch = batch_writer(validations, fields, ok_path, ko_path, ok_format, ko_format)
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)

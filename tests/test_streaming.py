@@ -31,3 +31,17 @@ def test_restart_resumes_without_rereading(spark, tmp):
     assert (oks.count(), kos.count()) == (9, 4)
     assert {r.source_name for r in oks.collect()} == {"hq_people", "branch_people"}
     assert oks.select("batch").distinct().count() == 3
+
+
+def test_a_replayed_batch_does_not_duplicate_rows(spark, tmp):
+    from rowgate.streaming.ingest_stream import batch_writer
+
+    ok, ko = os.path.join(tmp, "ok"), os.path.join(tmp, "ko")
+    write = batch_writer(STANDARD, STAMP, ok, ko, "parquet", "parquet")
+    first = spark.createDataFrame([("a", 1, "x"), ("b", None, "y"), ("c", 2, "")], "name string, age int, office string")
+    second = spark.createDataFrame([("d", 3, "z")], "name string, age int, office string")
+    write(first, 0)
+    write(second, 1)
+    write(first, 0)
+    assert spark.read.parquet(ok).count() == 2 and spark.read.parquet(ko).count() == 2
+    assert sorted(r.batch for r in spark.read.parquet(ok).collect()) == [0, 1]
