@@ -121,6 +121,7 @@ def test_text_and_parquet_pass_through(spark, tmp):
     {"name": "p", "format": "JSON", "paths": ["/tmp"], "schema": [{"field": "a"}]},
     {"name": "p", "format": "JSON", "paths": ["/tmp"], "schema": [{"field": "a", "type": "VARCHAR"}]},
     {"name": "p", "paths": ["/tmp"]},
+    {"name": "p", "format": "no_such_format", "paths": ["/tmp"]},
 ])
 def test_read_errors(spark, source):
     with pytest.raises(RuntimeError, match="Error reading sources"):
