@@ -7,7 +7,8 @@ A document's set holds its runs of ``width`` words. Two documents link if their
    counted over the corpus, and documents with too few repeated ones are done.
 2. Equal sets are one set from here on. A set's shingles are put in order of rarity; linked sets share one of the first
    few, so sets meet in blocks by these.
-3. Every set of a block is compared with the block's smallest id. That settles blocks of near copies in linear time.
+3. Blocks with the same sets count once. In each of some rounds, one set of a block is compared with all that lie in
+   other components than it does. That settles blocks of near copies in linear time.
 4. In blocks that still hold several components, signature trees find the pairs that may link: a node has the
    OR-combined token bitmaps and the size range of its sets, and a pair of nodes is left as soon as the largest possible
    overlap is too small, or both lie in one component.
@@ -30,6 +31,8 @@ from rowgate.workspace import new_run_dir
 WIDTH, THRESHOLD = 5, 0.75
 #: 64-bit parts of a set's token bitmap, sets in a leaf of a tree, and nodes below each node.
 BITMAP_WORDS, LEAF, FANOUT = 16, 16, 8
+#: Rounds of comparing a block with one of its sets.
+ROUNDS = 5
 #: Sets that one task holds of a block; larger blocks are dealt out as pairs of such parts.
 PART_SIZE = 4000
 
@@ -108,6 +111,36 @@ def _blocks(sets: DataFrame, threshold: float) -> DataFrame:
     return ranked.filter(F.col("alone") + F.col("rank") <= F.col("prefix")).select("token", "id")
 
 
+def _distinct_blocks(blocks: DataFrame) -> DataFrame:
+    """One block of those that hold the same sets, as a shared passage makes a block for each of its shingles."""
+    held = [F.count("*").alias("held"), *(F.bit_xor(F.xxhash64("id", F.lit(k))).alias(f"sum{k}") for k in (1, 2))]
+    kept = blocks.groupBy("token").agg(*held).filter("held > 1").groupBy("held", "sum1", "sum2").agg(F.min("token").alias("token"))
+    return blocks.join(kept.select("token"), "token")
+
+
+def _stars(members: DataFrame, number: int, threshold: float) -> DataFrame:
+    """Pairs (a, b) that may link, of one set of each block and those in other components than its own."""
+    centre = F.min_by(F.struct("id", "n", "bitmap", "component"), F.xxhash64("id", F.lit(number))).alias("centre")
+    centres = members.groupBy("token").agg(centre, F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
+    pairs = members.join(centres.select("token", "centre"), "token").filter("component <> centre.component")
+    flat = pairs.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b"), "n", "bitmap", F.col("centre.n").alias("n_b"), F.col("centre.bitmap").alias("bitmap_b"))
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            maps = [np.frombuffer(b"".join(batch[x].to_pylist()), np.uint64).reshape(-1, BITMAP_WORDS) for x in ("bitmap", "bitmap_b")]
+            sizes = [batch[x].to_numpy() for x in ("n", "n_b")]
+            yield batch.select(["a", "b"]).filter(pa.array(_may_link(maps, sizes, sizes, [np.bitwise_count(x).sum(1, dtype=np.int64) for x in maps], threshold)))
+
+    return flat.mapInArrow(possible, "a long, b long").distinct()
+
+
+def _may_link(maps: list[np.ndarray], low: list[np.ndarray], high: list[np.ndarray], bits: list[np.ndarray], threshold: float) -> np.ndarray:
+    """Whether the largest possible overlap suffices: shingles on a bit that the other side lacks can't be shared."""
+    common = np.bitwise_count(maps[0] & maps[1]).sum(1, dtype=np.int64)
+    overlap = np.minimum(*(most - np.maximum(0, own - common) for most, own in zip(high, bits, strict=True)))
+    return overlap + 1e-9 >= threshold * np.maximum(*low)
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) whose sets link."""
 
@@ -163,11 +196,8 @@ class SignatureTree:
             kept = []
             for part in np.array_split(pairs, max(1, len(pairs) // 100_000)):
                 a, b = ([y[part[:, k]] for y in tree.levels[at]] for k, (tree, at) in enumerate(((self, mine), (other, its))))
-                common = np.bitwise_count(a[0] & b[0]).sum(1, dtype=np.int64)
-                # tokens on a bit that the other side lacks can't be shared
-                overlap = np.minimum(a[2] - np.maximum(0, a[3] - common), b[2] - np.maximum(0, b[3] - common))
                 one = (a[4] == a[5]) & (b[4] == b[5]) & (a[4] == b[4])
-                kept.append(part[~one & (np.minimum(overlap, np.minimum(a[2], b[2])) + 1e-9 >= threshold * np.maximum(a[1], b[1]))])
+                kept.append(part[~one & _may_link(*([a[k], b[k]] for k in range(4)), threshold)])
             pairs = np.concatenate(kept)
             if level:
                 pairs = self._below(pairs, 0, self, level)
@@ -239,15 +269,15 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, threshold: float = THRE
     firsts = copies.filter("id = first").select("id").distinct()
     sets = stored(_sets(keyed.join(firsts, "id", "left_semi"), width).dropDuplicates(["id", "tokens"]), "sets")
 
-    blocks = stored(_blocks(sets, threshold), "blocks")
-    leader = F.min("id").over(Window.partitionBy("token"))
-    stars = blocks.select(leader.alias("a"), F.col("id").alias("b")).filter("a <> b").distinct()
-    links = stored(_verified(stars, sets, threshold), "links")
-    groups = components(links)
-    members = blocks.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    rest = _tree_pairs(members.join(sets.select("id", "n", "bitmap"), "id"), threshold)
-    more = stored(_verified(rest, sets, threshold), "links")
-    groups = components(links.unionByName(more).unionByName(copies.select(F.col("first").alias("a"), F.col("id").alias("b"))))
+    blocks = stored(_distinct_blocks(stored(_blocks(sets, threshold), "blocks")).join(sets.select("id", "n", "bitmap"), "id"), "blocks")
+    links, members = None, blocks.withColumn("component", F.col("id"))
+    for number in range(ROUNDS + 1):
+        pairs = _stars(members, number, threshold) if number < ROUNDS else _tree_pairs(members, threshold)
+        found = stored(_verified(pairs, sets, threshold), "links")
+        links = found if links is None else links.unionByName(found)
+        if number < ROUNDS:
+            members = blocks.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    groups = components(links.unionByName(copies.select(F.col("first").alias("a"), F.col("id").alias("b"))))
     return profiles.join(groups, "id", "left").select(F.col("id").alias(doc_id), "n_shingles", F.coalesce("component", "id").alias("component_id"))
 
 
