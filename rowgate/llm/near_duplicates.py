@@ -7,11 +7,11 @@ A document's set holds its runs of ``width`` words. Two documents link if their
    counted over the corpus, and documents with too few repeated ones are done.
 2. Equal sets are one set from here on. A set's shingles are put in order of rarity; linked sets share one of the first
    few, so sets meet in blocks by these.
-3. Blocks with the same sets count once. In each of some rounds, one set of a block is compared with all that lie in
-   other components than it does. That settles blocks of near copies in linear time.
-4. In blocks that still hold several components, signature trees find the pairs that may link: a node has the
-   OR-combined token bitmaps and the size range of its sets, and a pair of nodes is left as soon as the largest possible
-   overlap is too small, or both lie in one component.
+3. Near copies share many shingles, so their blocks hold almost the same sets. Blocks with the same centre, the set with
+   the smallest hash, are merged.
+4. Within a block, some sets in turn are compared with all that lie in other components. Between the components that
+   stay, signature trees find the pairs that may link: a node has the OR-combined token bitmaps and the size range of its
+   sets, and a pair of nodes is left as soon as the largest possible overlap is too small, or both lie in one component.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,8 +30,8 @@ from rowgate.workspace import new_run_dir
 WIDTH, THRESHOLD = 5, 0.75
 #: 64-bit parts of a set's token bitmap, sets in a leaf of a tree, and nodes below each node.
 BITMAP_WORDS, LEAF, FANOUT = 16, 16, 8
-#: Rounds of comparing a block with one of its sets.
-ROUNDS = 5
+#: Sets of a block that are compared with the rest before trees are built.
+ROUNDS = 12
 #: Sets that one task holds of a block; larger blocks are dealt out as pairs of such parts.
 PART_SIZE = 4000
 
@@ -83,7 +82,7 @@ def _profiles(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _sets(docs: DataFrame, width: int) -> DataFrame:
-    """(id, n, tokens, bitmap, half) of each document: packed ascending hashes, their bitmap, and the counted half of them."""
+    """(id, n, tokens, half) of each document: packed ascending hashes, and the counted half of them."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
@@ -91,15 +90,10 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
             half = (mix(found) & np.uint64(1)) == 0
             sets = [found[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]
             halves = [x[half[a:b]].view(np.int64) for x, a, b in zip(sets, first[:-1], first[1:], strict=True)]
-            maps = []
-            for x in sets:
-                bits = np.zeros(64 * BITMAP_WORDS, bool)
-                bits[(x >> np.uint64(20)) % np.uint64(len(bits))] = True
-                maps.append(np.packbits(bits).tobytes())
-            columns = [part["id"], pa.array(np.diff(first)), pa.array([x.tobytes() for x in sets], pa.binary()), pa.array(maps, pa.binary()), pa.array(halves, pa.list_(pa.int64()))]
-            yield pa.record_batch(columns, names=["id", "n", "tokens", "bitmap", "half"])
+            columns = [part["id"], pa.array(np.diff(first)), pa.array([x.tobytes() for x in sets], pa.binary()), pa.array(halves, pa.list_(pa.int64()))]
+            yield pa.record_batch(columns, names=["id", "n", "tokens", "half"])
 
-    return docs.mapInArrow(build, "id long, n long, tokens binary, bitmap binary, half array<long>")
+    return docs.mapInArrow(build, "id long, n long, tokens binary, half array<long>")
 
 
 def _blocks(sets: DataFrame, threshold: float) -> DataFrame:
@@ -111,27 +105,10 @@ def _blocks(sets: DataFrame, threshold: float) -> DataFrame:
     return ranked.filter(F.col("alone") + F.col("rank") <= F.col("prefix")).select("token", "id")
 
 
-def _distinct_blocks(blocks: DataFrame) -> DataFrame:
-    """One block of those that hold the same sets, as a shared passage makes a block for each of its shingles."""
-    held = [F.count("*").alias("held"), *(F.bit_xor(F.xxhash64("id", F.lit(k))).alias(f"sum{k}") for k in (1, 2))]
-    kept = blocks.groupBy("token").agg(*held).filter("held > 1").groupBy("held", "sum1", "sum2").agg(F.min("token").alias("token"))
-    return blocks.join(kept.select("token"), "token")
-
-
-def _stars(members: DataFrame, number: int, threshold: float) -> DataFrame:
-    """Pairs (a, b) that may link, of one set of each block and those in other components than its own."""
-    centre = F.min_by(F.struct("id", "n", "bitmap", "component"), F.xxhash64("id", F.lit(number))).alias("centre")
-    centres = members.groupBy("token").agg(centre, F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
-    pairs = members.join(centres.select("token", "centre"), "token").filter("component <> centre.component")
-    flat = pairs.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b"), "n", "bitmap", F.col("centre.n").alias("n_b"), F.col("centre.bitmap").alias("bitmap_b"))
-
-    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            maps = [np.frombuffer(b"".join(batch[x].to_pylist()), np.uint64).reshape(-1, BITMAP_WORDS) for x in ("bitmap", "bitmap_b")]
-            sizes = [batch[x].to_numpy() for x in ("n", "n_b")]
-            yield batch.select(["a", "b"]).filter(pa.array(_may_link(maps, sizes, sizes, [np.bitwise_count(x).sum(1, dtype=np.int64) for x in maps], threshold)))
-
-    return flat.mapInArrow(possible, "a long, b long").distinct()
+def _merged_blocks(blocks: DataFrame) -> DataFrame:
+    """(block, id): blocks that have the same centre as one; each pair of sets stays together in one of them."""
+    centres = blocks.groupBy("token").agg(F.min_by("id", F.xxhash64("id")).alias("block"), F.count("*").alias("held")).filter("held > 1")
+    return blocks.join(centres.select("token", "block"), "token").select("block", "id").distinct()
 
 
 def _may_link(maps: list[np.ndarray], low: list[np.ndarray], high: list[np.ndarray], bits: list[np.ndarray], threshold: float) -> np.ndarray:
@@ -141,25 +118,6 @@ def _may_link(maps: list[np.ndarray], low: list[np.ndarray], high: list[np.ndarr
     return overlap + 1e-9 >= threshold * np.maximum(*low)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (a, b) whose sets link."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            same = []
-            for x, y in zip(batch["tokens_a"].to_pylist(), batch["tokens_b"].to_pylist(), strict=True):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = np.concatenate([x, y])
-                both.sort(kind="stable")
-                common = int((both[1:] == both[:-1]).sum())
-                same.append(common + 1e-9 >= threshold * (len(x) + len(y) - common))
-            yield pa.record_batch([batch["a"], batch["b"]], names=["a", "b"]).filter(pa.array(same, pa.bool_()))
-
-    slim = sets.select("id", "tokens")
-    with_a = pairs.join(slim.withColumnsRenamed({"id": "a", "tokens": "tokens_a"}), "a")
-    return with_a.join(slim.withColumnsRenamed({"id": "b", "tokens": "tokens_b"}), "b").mapInArrow(compare, "a long, b long")
-
-
 def components(links: DataFrame) -> DataFrame:
     """(id, component): the smallest id that each linked id reaches over links (a, b)."""
     edges = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).filter("a <> b").distinct().checkpoint()
@@ -217,31 +175,81 @@ class SignatureTree:
         return out
 
 
-def _tree_pairs(blocks: DataFrame, threshold: float) -> DataFrame:
-    """Pairs that may link in blocks (token, id, n, bitmap, component) with several components."""
-    open_blocks = blocks.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("held")).filter("low <> high")
-    parts = F.ceil(F.col("held") / PART_SIZE).cast("int")
-    own = F.pmod(F.xxhash64("id"), parts).cast("int")
-    members = blocks.join(open_blocks.select("token", parts.alias("parts"), "held"), "token").withColumn("own", own)
+class _Block:
+    """Sets that may link, and the components that their links make so far."""
+
+    def __init__(self, ids: np.ndarray, tokens: list[bytes], threshold: float) -> None:
+        self.ids, self.threshold = ids, threshold
+        self.sizes = np.array([len(x) // 8 for x in tokens], np.int64)
+        self.first = np.append(0, np.cumsum(self.sizes))
+        self.tokens = np.frombuffer(b"".join(tokens), np.uint64)
+        self.groups = np.arange(len(ids))
+        self.links: list[tuple[int, int]] = []
+
+    def bitmaps(self, which: np.ndarray) -> np.ndarray:
+        bits = np.zeros((len(which), 64 * BITMAP_WORDS), bool)
+        at = _spread(self.first[which], self.sizes[which])
+        bits[np.repeat(np.arange(len(which)), self.sizes[which]), ((self.tokens[at] >> np.uint64(20)) % np.uint64(bits.shape[1])).astype(np.int64)] = True
+        return np.packbits(bits, axis=1).view(np.uint64)
+
+    def compare(self, centre: int, others: np.ndarray) -> None:
+        """Link a set with those of the others that are like it, and join their components."""
+        n = self.sizes[centre]
+        others = others[np.minimum(self.sizes[others], n) + 1e-9 >= self.threshold * np.maximum(self.sizes[others], n)]
+        for part in np.array_split(others, max(1, self.sizes[others].sum() // 2_000_000)):
+            if not len(part):
+                continue
+            own = self.tokens[self.first[centre] : self.first[centre + 1]]
+            held = self.tokens[_spread(self.first[part], self.sizes[part])]
+            found = own[np.minimum(np.searchsorted(own, held), n - 1)] == held
+            common = np.add.reduceat(found, np.cumsum(self.sizes[part]) - self.sizes[part], dtype=np.int64)
+            linked = part[common + 1e-9 >= self.threshold * (n + self.sizes[part] - common)]
+            if len(linked):
+                _, each = np.unique(self.groups[linked], return_index=True)  # one link to each component is enough
+                self.links += [(centre, int(x)) for x in linked[each]]
+                self.groups[np.isin(self.groups, self.groups[linked])] = self.groups[centre]
+
+    def link_all(self, parts: np.ndarray) -> None:
+        """Find links until every two sets that link lie in one component. Sets of two ``parts`` need no links within one."""
+        random = np.random.default_rng(len(self.ids))
+        for centre in random.permutation(len(self.ids))[:ROUNDS].tolist():
+            self.compare(centre, np.flatnonzero(self.groups != self.groups[centre]))
+        order = np.lexsort((self.sizes, self.groups))
+        sides = [order[parts[order] == x] for x in np.unique(parts)]
+        trees = [SignatureTree(self.bitmaps(x), self.sizes[x], self.groups[x]) for x in sides]
+        pairs = trees[0].pairs_with(trees[-1], self.threshold)
+        a, b = sides[0][pairs[:, 0]], sides[-1][pairs[:, 1]]
+        held = np.bincount(self.groups)
+        swap = held[self.groups[a]] > held[self.groups[b]]  # the set of the smaller component is compared with many
+        a, b = np.where(swap, b, a), np.where(swap, a, b)
+        order = np.argsort(a, kind="stable")
+        a, b = a[order], b[order]
+        centres, first = np.unique(a, return_index=True)
+        for centre, others in zip(centres.tolist(), np.split(b, first[1:]), strict=True) if len(centres) else ():
+            others = np.unique(others)
+            self.compare(centre, others[self.groups[others] != self.groups[centre]])
+
+
+def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Indices of all items of ranges, one range after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def _links(blocks: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) that join all sets of each block (block, id) that linked sets lead to."""
+    sizes = blocks.groupBy("block").agg(F.ceil(F.count("*") / PART_SIZE).cast("int").alias("parts"))
     # a part meets every part, itself included; the smaller number comes first
+    members = blocks.join(sizes, "block").withColumn("own", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
     dealt = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    dealt = dealt.select("token", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"), "own", "id", "n", "bitmap", "component")
+    dealt = dealt.select("block", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"), "own", "id")
 
-    def traverse(block: pa.Table) -> pa.Table:
-        left, right = block["left"][0].as_py(), block["right"][0].as_py()
-        trees, ids = [], []
-        for part in dict.fromkeys((left, right)):
-            rows = block.filter(pc.equal(block["own"], part)).sort_by([("component", "ascending"), ("n", "ascending")])
-            maps = np.frombuffer(b"".join(rows["bitmap"].to_pylist()), np.uint64).reshape(-1, BITMAP_WORDS)
-            ids.append(rows["id"].to_numpy())
-            if rows.num_rows:
-                trees.append(SignatureTree(maps, rows["n"].to_numpy(), rows["component"].to_numpy()))
-        found = trees[0].pairs_with(trees[-1], threshold) if len(trees) == len(ids) else np.zeros((0, 2), np.int64)
-        a, b = ids[0][found[:, 0]], ids[-1][found[:, 1]]
-        pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], 1), axis=0)
-        return pa.table({"a": pa.array(pairs[:, 0], pa.int64()), "b": pa.array(pairs[:, 1], pa.int64())})
+    def find(part: pa.Table) -> pa.Table:
+        block = _Block(part["id"].to_numpy(), part["tokens"].to_pylist(), threshold)
+        block.link_all(part["own"].to_numpy())
+        found = block.ids[np.array(block.links, np.int64).reshape(-1, 2)]
+        return pa.table({"a": pa.array(found[:, 0], pa.int64()), "b": pa.array(found[:, 1], pa.int64())})
 
-    return dealt.groupBy("token", "left", "right").applyInArrow(traverse, "a long, b long").distinct()
+    return dealt.join(sets.select("id", "tokens"), "id").groupBy("block", "left", "right").applyInArrow(find, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, width: int = WIDTH, threshold: float = THRESHOLD, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -269,14 +277,7 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, threshold: float = THRE
     firsts = copies.filter("id = first").select("id").distinct()
     sets = stored(_sets(keyed.join(firsts, "id", "left_semi"), width).dropDuplicates(["id", "tokens"]), "sets")
 
-    blocks = stored(_distinct_blocks(stored(_blocks(sets, threshold), "blocks")).join(sets.select("id", "n", "bitmap"), "id"), "blocks")
-    links, members = None, blocks.withColumn("component", F.col("id"))
-    for number in range(ROUNDS + 1):
-        pairs = _stars(members, number, threshold) if number < ROUNDS else _tree_pairs(members, threshold)
-        found = stored(_verified(pairs, sets, threshold), "links")
-        links = found if links is None else links.unionByName(found)
-        if number < ROUNDS:
-            members = blocks.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    links = stored(_links(_merged_blocks(stored(_blocks(sets, threshold), "blocks")), sets, threshold), "links")
     groups = components(links.unionByName(copies.select(F.col("first").alias("a"), F.col("id").alias("b"))))
     return profiles.join(groups, "id", "left").select(F.col("id").alias(doc_id), "n_shingles", F.coalesce("component", "id").alias("component_id"))
 
