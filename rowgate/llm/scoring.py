@@ -32,7 +32,7 @@ CONTEXTS = 1 << CONTEXT_BITS
 SWEEPS, BURN_IN = 4, 1
 #: Concentration of every restaurant; its discount is estimated from the counts.
 STRENGTH = 0.5
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 END, START = np.uint64(0x454E44), np.uint64(0x5354415254)
 
 _USES = "slice long, bucket int, words binary, word binary, context binary, doc binary, times binary, learns binary, ids array<{id}>, sizes array<bigint>"
@@ -182,7 +182,7 @@ def score_texts(docs: DataFrame, learns: Column, doc_id: str = "doc_id", text: s
     are left out. The buckets lie in a folder under ``spark.checkpoint.dir`` that the result reads.
     """
     spark = docs.sparkSession
-    n_buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = 6 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     kind = docs.schema[doc_id].dataType.simpleString()
     keyed = docs.select(F.col(doc_id).alias("id"), F.coalesce(learns, F.lit(False)).alias("learns"), F.col(text).alias("text"))
     uses = keyed.mapInArrow(lambda batches: _pack(text_slices(batches, "text", SLICE_BYTES), n_buckets), _USES.format(id=kind))
