@@ -197,7 +197,7 @@ def score_texts(docs: DataFrame, learns: Column, doc_id: str = "doc_id", text: s
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sent.value[0]
-        for batch in batches:
+        for batch in (whole.slice(k, 1) for whole in batches for k in range(whole.num_rows)):  # a bucket at a time
             for bucket, pairs, uses in zip(*(batch[x].to_pylist() for x in ("bucket", "pairs", "uses")), strict=True):
                 word, context, count = _unpack(pairs)
                 chances = [x[2] for x in _sweeps(bucket, word, context, count, sent.value)][BURN_IN:]
