@@ -172,6 +172,17 @@ def _check_sinks(doc: dict, sources: list[dict], step_names: list[str],
                     raise ConfigError(ERROR_PROCESSING_SINK, f"{label}: overwrite of source path {p!r}")
 
 
+def check_overwrites(doc: dict, source_root: str | None, sink_root: str | None) -> None:
+    """Refuse to overwrite a folder that is, holds or lies in the path of a source: the write would delete the input."""
+    sources = [_protected(normalize(resolve(source_root, p))) for s in doc["sources"] for p in _paths(s["paths"])]
+    for sink in doc["sinks"]:
+        if str(sink.get("saveMode") or "OVERWRITE").lower() == "overwrite":
+            for p in _paths(sink["paths"]):
+                target = normalize(resolve(sink_root, p))
+                if any(_inside(target, s) or _inside(s, target) for s in sources):
+                    raise ConfigError(ERROR_PROCESSING_SINK, f"'{sink.get('name', 'unknown')}': overwriting {p!r} would delete a source")
+
+
 def check_config(body: object, step_types: Iterable[str] | None = None,
                  source_root: str | None = None, sink_root: str | None = None,
                  bound_names: Iterable[str] = ()) -> dict:

@@ -32,7 +32,7 @@ from rowgate.errors import ConfigError
 from rowgate.operators import add_fields as add_fields_op
 from rowgate.operators import validate as validate_op
 from rowgate.operators.sink import write_sinks
-from rowgate.plans.config import check_config
+from rowgate.plans.config import check_config, check_overwrites
 from rowgate.sources.reader import read_sources
 
 Step = Callable[[DataFrame, dict], DataFrame]
@@ -109,6 +109,7 @@ def run_flow(spark: SparkSession, config: object, *, steps: dict[str, Step] | No
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     sink_root = sink_root if sink_root is not None else source_root
     doc = checked(config, steps, source_root, sink_root, bound)
+    check_overwrites(doc, source_root, sink_root)
     tables = build_tables(spark, doc, steps=steps, run_ts=run_ts, source_root=source_root,
                           sink_root=sink_root, bound=bound)
     remaining = Counter()

@@ -150,6 +150,9 @@ def read_source(spark: SparkSession, source: dict, root: str | None = None,
             return df
         if schema is None and fmt.lower() == "json" and not _case_sensitive(spark):
             return _inferred_json(spark, paths, opts, file_path_column)
+        if fmt.lower() == "json":
+            # the parser would judge a malformed line by the values before its fault and lose it
+            spark.conf.set("spark.sql.json.filterPushdown.enabled", "false")
         reader = spark.read.format(fmt).options(**opts)
         if schema is not None:
             reader = reader.schema(schema)

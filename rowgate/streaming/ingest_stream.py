@@ -16,6 +16,7 @@ growing table per target, with ``batch`` as a partition column.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -66,7 +67,7 @@ def start_ingest_stream(
     available_now: bool = False,
     with_source_name: bool = True,
 ) -> StreamingQuery:
-    """Start the stream for a configured file source (one path, globs allowed).
+    """Start the stream for a configured file source (all its paths, globs allowed).
 
     ``available_now`` processes what is there and stops, which suits
     scheduled runs; otherwise the stream keeps polling for new files.
@@ -75,13 +76,13 @@ def start_ingest_stream(
     if schema is None:
         raise ValueError("a streaming source needs a declared schema")
     paths = source["paths"]
-    path = paths if isinstance(paths, str) else paths[0]
     reader = spark.readStream.format(source["format"]).schema(schema)
     for k, v in (source.get("options") or {}).items():
         reader = reader.option(k, str(v).lower() if isinstance(v, bool) else str(v))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.load(path)
+    streams = [reader.load(path) for path in ([paths] if isinstance(paths, str) else paths)]
+    stream = reduce(DataFrame.unionAll, streams)
     if with_source_name:
         stream = stream.withColumn("source_name", landing_source(F.col("_metadata.file_path")))
 
