@@ -34,6 +34,8 @@ BITMAP_WORDS, LEAF, FANOUT = 16, 16, 8
 ROUNDS = 12
 #: Sets that one task holds of a block; larger blocks are dealt out as pairs of such parts.
 PART_SIZE = 4000
+#: Bits of the filters that tell tasks which ids to take up: 16 MB each, however many ids there are.
+FILTER_BITS = 1 << 27
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -81,19 +83,43 @@ def _profiles(docs: DataFrame, width: int) -> DataFrame:
     return mark_repeated(docs, values, f"id {kind}, n_shingles long, digest long, n_half long", hash_bytes=5)
 
 
-def _sets(docs: DataFrame, width: int) -> DataFrame:
-    """(id, n, tokens, half) of each document: packed ascending hashes, and the counted half of them."""
+def _slot(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+
+
+def _id_filter(ids: DataFrame) -> np.ndarray:
+    """Bits set at the slots of all ``id`` values. Other ids may share a slot, so it lets too many through, never too few."""
+    at = ids.select((_slot("id") + 1).alias("at"))
+    rows = at.groupBy((F.bitmap_bucket_number("at") - 1).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits"))
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    for bucket, found in rows.toLocalIterator():
+        bits[bucket * len(found) : (bucket + 1) * len(found)] = np.frombuffer(found, np.uint8)
+    return bits
+
+
+def _sets(docs: DataFrame, width: int, wanted: np.ndarray, repeated: np.ndarray) -> DataFrame:
+    """(id, n, tokens, half, again) of documents that ``wanted`` lets through.
+
+    ``tokens`` holds packed ascending hashes, ``half`` the counted half of them; ``again`` marks ids that may have
+    several rows. Texts stay in the tasks that read them.
+    """
+    sent = docs.sparkSession.sparkContext.broadcast((wanted, repeated))
+
+    def held(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        return (bits[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text"):
+        kept = (x.filter(pa.array(held(sent.value[0], x["slot"].to_numpy()))) for x in batches)
+        for part in text_slices(kept, "text"):
             found, first = shingle_sets(part["text"], width)
             half = (mix(found) & np.uint64(1)) == 0
             sets = [found[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]
             halves = [x[half[a:b]].view(np.int64) for x, a, b in zip(sets, first[:-1], first[1:], strict=True)]
-            columns = [part["id"], pa.array(np.diff(first)), pa.array([x.tobytes() for x in sets], pa.binary()), pa.array(halves, pa.list_(pa.int64()))]
-            yield pa.record_batch(columns, names=["id", "n", "tokens", "half"])
+            again = pa.array(held(sent.value[1], part["slot"].to_numpy()))
+            columns = [part["id"], pa.array(np.diff(first)), pa.array([x.tobytes() for x in sets], pa.binary()), pa.array(halves, pa.list_(pa.int64())), again]
+            yield pa.record_batch(columns, names=["id", "n", "tokens", "half", "again"])
 
-    return docs.mapInArrow(build, "id long, n long, tokens binary, half array<long>")
+    return docs.select("id", "text", _slot("id").alias("slot")).mapInArrow(build, "id long, n long, tokens binary, half array<long>, again boolean")
 
 
 def _blocks(sets: DataFrame, threshold: float) -> DataFrame:
@@ -275,9 +301,12 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, threshold: float = THRE
     same = suspects.groupBy("digest", "n_shingles").agg(F.min("id").alias("first"))
     copies = stored(suspects.join(same, ["digest", "n_shingles"]).select("id", F.col("first")), "copies").distinct()
     firsts = copies.filter("id = first").select("id").distinct()
-    sets = stored(_sets(keyed.join(firsts, "id", "left_semi"), width).dropDuplicates(["id", "tokens"]), "sets")
+    repeated = suspects.groupBy("id").count().filter("count > 1")
+    found = stored(_sets(keyed.filter("id is not null"), width, _id_filter(firsts), _id_filter(repeated)), "sets")
+    sets = found.filter("not again").unionByName(found.filter("again").dropDuplicates(["id", "tokens"]))
 
-    links = stored(_links(_merged_blocks(stored(_blocks(sets, threshold), "blocks")), sets, threshold), "links")
+    blocks = stored(_blocks(sets, threshold).join(firsts, "id", "left_semi"), "blocks")
+    links = stored(_links(_merged_blocks(blocks), sets, threshold), "links")
     groups = components(links.unionByName(copies.select(F.col("first").alias("a"), F.col("id").alias("b"))))
     return profiles.join(groups, "id", "left").select(F.col("id").alias(doc_id), "n_shingles", F.coalesce("component", "id").alias("component_id"))
 
