@@ -21,7 +21,7 @@ SINK_TYPES = ("ok", "ko", "all")
 
 def route(df: DataFrame, kind: str) -> DataFrame:
     if kind not in SINK_TYPES:
-        raise ValueError(f"Sink type must be 'ok', 'ko' or 'all', not {kind!r}")
+        raise ValueError(f"No rows are defined for {kind!r}; known are {', '.join(SINK_TYPES)}")
     if kind == "all":
         return df
     if ERROR_COLUMN not in df.columns:

@@ -9,7 +9,10 @@ writes its own part file, so a write scales with the cluster.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from rowgate.errors import ERROR_PROCESSING_SINK, ERROR_WRITING_PATH
 from rowgate.operators.route import route
@@ -26,35 +29,37 @@ def sink_paths(sink: dict, root: str | None = None) -> list[str]:
     return [resolve(root, p) for p in paths]
 
 
-def _options(sink: dict) -> dict[str, str]:
-    out = {}
-    for k, v in (sink.get("options") or {}).items():
-        out[k] = str(v).lower() if isinstance(v, bool) else str(v)
-    return out
+@contextmanager
+def _explained(what: str) -> Iterator[None]:
+    """Put what was being done in front of an error's own text."""
+    try:
+        yield
+    except Exception as cause:
+        raise RuntimeError(f"{what}: {cause}") from cause
 
 
-def write_to_paths(df: DataFrame, fmt: str, mode: str, paths: list[str], options: dict | None = None,
-                   partition_by: list[str] | None = None) -> None:
-    """Write ``df`` to every path; a failure names the path.
+def prepare_writer(df: DataFrame, fmt: str, mode: str, options: dict | None = None,
+                   partition_by: list[str] | None = None) -> DataFrameWriter:
+    """A writer that lacks only its path, so every target of a sink is written alike.
 
     A partitioned write is rebalanced on its partition columns first: each
     folder then gets a few large files instead of one small file per task,
     and adaptive execution splits a day holding a large share of the rows.
     """
-    if partition_by:
-        df = df.hint("rebalance", *partition_by)
+    defaults = {"header": True} if fmt.lower() == "csv" else {}
+    columns = partition_by or []
+    rows = df.hint("rebalance", *columns) if columns else df
+    # Spark turns booleans into the words that its readers and writers know
+    return rows.write.format(fmt).mode(mode.lower()).options(**defaults).options(**(options or {})).partitionBy(*columns)
+
+
+def write_to_paths(df: DataFrame, fmt: str, mode: str, paths: list[str], options: dict | None = None,
+                   partition_by: list[str] | None = None) -> None:
+    """Write ``df`` to every path; a failure names the path."""
+    writer = prepare_writer(df, fmt, mode, options, partition_by)
     for path in paths:
-        try:
-            writer = df.write.format(fmt).mode(mode.lower())
-            if fmt.lower() == "csv":
-                writer = writer.option("header", "true")
-            if options:
-                writer = writer.options(**options)
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
+        with _explained(f"{ERROR_WRITING_PATH} '{path}'"):
             writer.save(path)
-        except Exception as e:
-            raise RuntimeError(f"{ERROR_WRITING_PATH} '{path}': {e}") from e
 
 
 def write_sink(df: DataFrame, sink: dict, root: str | None = None) -> None:
@@ -62,19 +67,9 @@ def write_sink(df: DataFrame, sink: dict, root: str | None = None) -> None:
 
     Any failure is raised as ``RuntimeError('Error processing sink ...')``.
     """
-    label = f"'{sink.get('name', 'unknown')}' for input '{sink.get('input', 'unknown')}'"
-    try:
-        rows = route(df, sink["type"])
-        write_to_paths(
-            rows,
-            sink.get("format") or DEFAULT_FORMAT,
-            sink.get("saveMode") or DEFAULT_MODE,
-            sink_paths(sink, root),
-            _options(sink),
-            sink.get("partitionBy"),
-        )
-    except Exception as e:
-        raise RuntimeError(f"{ERROR_PROCESSING_SINK} {label}: {e}") from e
+    with _explained(f"{ERROR_PROCESSING_SINK} ({sink.get('type')} rows of {sink.get('input')} to {sink.get('paths')})"):
+        fmt, mode = sink.get("format") or DEFAULT_FORMAT, sink.get("saveMode") or DEFAULT_MODE
+        write_to_paths(route(df, sink["type"]), fmt, mode, sink_paths(sink, root), sink.get("options"), sink.get("partitionBy"))
 
 
 def write_sinks(tables: dict[str, DataFrame], sinks: list[dict], root: str | None = None) -> None:
@@ -82,7 +77,5 @@ def write_sinks(tables: dict[str, DataFrame], sinks: list[dict], root: str | Non
     for sink in sinks:
         name = sink.get("input")
         if name not in tables:
-            raise RuntimeError(
-                f"{ERROR_PROCESSING_SINK} '{sink.get('name', 'unknown')}': unknown input {name!r}"
-            )
+            raise RuntimeError(f"{ERROR_PROCESSING_SINK}: there is no table {name!r}")
         write_sink(tables[name], sink, root)

@@ -109,7 +109,10 @@ def run_flow(spark: SparkSession, config: object, *, steps: dict[str, Step] | No
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     sink_root = sink_root if sink_root is not None else source_root
     doc = checked(config, steps, source_root, sink_root, bound)
-    check_overwrites(doc, source_root, sink_root)
+    try:
+        check_overwrites(doc, source_root, sink_root)
+    except ConfigError as fault:
+        raise fault.as_engine_error() from fault
     tables = build_tables(spark, doc, steps=steps, run_ts=run_ts, source_root=source_root,
                           sink_root=sink_root, bound=bound)
     remaining = Counter()

@@ -171,6 +171,8 @@ def materialize_landing(spark: SparkSession, files: DataFrame, lines: DataFrame,
         F.collect_list(F.struct("first_line", "path")).alias("chunks"),
     )
     todo = files.select("file_id", "file_name").join(per_file, "file_id", "left")
+    # Spark sees only a small table of names here; the bytes behind them need the whole cluster.
+    todo = todo.repartition(n, "file_id")
     written = todo.mapInPandas(_concat_files(root), MANIFEST_SCHEMA)
     written.write.mode("errorifexists").parquet(manifest_path)
     fs, base = open_fs(chunk_root)
@@ -205,6 +207,16 @@ def csv_layouts(files: DataFrame, source_name: str) -> list[tuple[str, bool, lis
     return [(r["csv_sep"] or ",", bool(r["csv_header"]), list(r["names"])) for r in grouped.collect()]
 
 
+def _same_columns(parts: list[DataFrame], titles: list[str]) -> list[DataFrame]:
+    """Name unnamed columns by position; a column whose type differs between layouts is text in all of them."""
+    named = [df.withColumnsRenamed({f"_c{k}": title for k, title in enumerate(titles)}) for df in parts]
+    kinds: dict[str, set[str]] = {}
+    for column, kind in (x for df in named for x in df.dtypes):
+        kinds.setdefault(column.lower(), set()).add(kind)
+    mixed = [{c: df[f"`{c}`"].cast("string") for c in df.columns if len(kinds[c.lower()]) > 1} for df in named]
+    return [df.withColumns(casts) if casts else df for df, casts in zip(named, mixed, strict=True)]
+
+
 def read_csv_by_layout(spark: SparkSession, files: DataFrame, root: str, source_name: str,
                        schema, header: bool | None = None, options: dict | None = None,
                        with_file_path: bool = False) -> DataFrame:
@@ -212,10 +224,10 @@ def read_csv_by_layout(spark: SparkSession, files: DataFrame, root: str, source_
 
     One Spark read per layout, unioned. ``header`` forces the header setting
     for all files (``False`` reads header lines as data). ``schema`` binds
-    columns by position; ``None`` lets each layout infer its own, and the
-    layouts are then unioned by name.
+    columns by position; ``None`` lets each layout infer its own types. Files
+    without a header then take the names of those with one, by position.
     """
-    parts = []
+    parts, titles = [], []
     for sep, has_header, names in csv_layouts(files, source_name):
         reader = spark.read.options(**CSV_QUOTING).option("sep", sep)
         reader = reader.option("header", str(has_header if header is None else header).lower())
@@ -227,9 +239,13 @@ def read_csv_by_layout(spark: SparkSession, files: DataFrame, root: str, source_
         if with_file_path:
             df = df.withColumn("file_path", F.col("_metadata.file_path"))
         parts.append(df)
+        if has_header:
+            titles = titles or [c for c in df.columns if c != "file_path"]
     if not parts:
         empty = spark.createDataFrame([], schema) if schema is not None else spark.createDataFrame([], "value string")
         return empty.withColumn("file_path", F.lit(None).cast("string")) if with_file_path else empty
+    if schema is None:
+        parts = _same_columns(parts, titles)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=schema is None)

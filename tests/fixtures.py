@@ -1,39 +1,28 @@
-"""Hand-built person files. Names, offices and ages are made up for the tests."""
+"""Person files as pairs of a line and the row it must give. All people and the deliberate faults are made up for the tests."""
 
 import os
 
 from conftest import write_lines
 
-MIXED = [
-    '{"name":"Ada Brook","age":34,"office":"North"}',
-    '{"name":"Bo Chen","age":41,"office":""}',
-    '{"name":"Cy Dale","office":"South"}',
-    "",
-    '{"name":"Di Eng","age":29,"office":"North"}',
-    "   ",
-    '{"name":"Ed Fox","age":52,"office":"East"}',
-]
-CLEAN = [
-    '{"name":"Fay Gill","age":23,"office":"West"}',
-    '{"name":"Gus Hale","age":37,"office":"North"}',
-    '{"name":"Hal Ives","age":45,"office":"South"}',
-]
-CORRUPT = [
-    '{"name":"Ida Joss","age":31}',
-    '{"name":"Jo Kay","age":28,"office":"East"}',
-    '{"age":60,"office":"West"}',
-    '{"name":"Kim Lee","age":33,office}',
-    '{"name":"Lou May" "age":27,"office":"North"}',
+NOTHING = (None, None, None)
+
+#: One line for each way to write a good record; a line that gives no row has None.
+READABLE = [
+    ('{"office":"Lyon","age":51,"name":"Vera Holt"}', ("Vera Holt", 51, "Lyon")),
+    ('\t{"name":"Wim Aalto","age":null,"office":"Oslo"}', ("Wim Aalto", None, "Oslo")),
+    ("", None),
+    ('{"badge":7,"name":"Xu Ferro","age":19,"office":""}', ("Xu Ferro", 19, "")),
+    ('{"age":0,"name":""}', ("", 0, None)),
+    ("{}", NOTHING),
 ]
-HEADED = [
-    "name,age,office",
-    "Mo Ness,30,North",
-    "Ned Oak,31,South",
-    "Ola Park,32,East",
-    "Pat Quill,33,West",
-    "Quin Ross,34,North",
-    "Ray Sun,35,South",
+#: One line for each kind of broken syntax, after a good one with text behind it.
+BROKEN = [
+    ('{"name":"Bea Orr","age":64,"office":"Graz"} #', ("Bea Orr", 64, "Graz")),
+    ('{"name":"Zoe Dun";"age":20}', NOTHING),
+    ("name=Abe Lund", NOTHING),
+    ('{"office":"Turin","age":33', NOTHING),
 ]
+TABLE = ["name|age|office", "Cato Wik|44|Bern", "'Dora'|9|", "Emil Roos|71|Pau"]
 # Lines that are valid up to age and office and then break off, and a non-numeric age.
 TRUNCATED = [
     '{"name":"Sam Tor","age":40,"office":"North"}',
@@ -43,11 +32,22 @@ TRUNCATED = [
 ]
 
 
-def person_folder(root):
-    """The four files in one folder: 20 rows, 9 ok and 11 ko under the standard rules."""
-    folder = os.path.join(root, "person")
-    write_lines(os.path.join(folder, "people_1.json"), MIXED)
-    write_lines(os.path.join(folder, "people_2.json"), CLEAN)
-    write_lines(os.path.join(folder, "corrupted_input.json"), CORRUPT)
-    write_lines(os.path.join(folder, "input_csv.csv"), HEADED)
+def lines(cases):
+    return [line for line, _ in cases]
+
+
+def expected(*files):
+    return sorted((row for cases in files for _, row in cases if row is not None), key=repr)
+
+
+def accepted(rows):
+    """Rows with an age whose office isn't empty text."""
+    return [x for x in rows if x[1] is not None and x[2] != ""]
+
+
+def inbox(root):
+    """A folder with both files; its rows are ``expected(READABLE, BROKEN)``."""
+    folder = os.path.join(root, "inbox")
+    write_lines(os.path.join(folder, "monday.jsonl"), lines(READABLE))
+    write_lines(os.path.join(folder, "tuesday.jsonl"), lines(BROKEN))
     return folder

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from conftest import write_lines
-from fixtures import CLEAN, MIXED
+from fixtures import BROKEN, READABLE, lines
 from rowgate import read_source, route, validate_fields
 from rowgate.jobs.common import PERSON_FIELDS
 from rowgate.operators.quality import rule_counts
@@ -18,8 +18,8 @@ def plan(df):
 
 
 def people(spark, tmp):
-    write_lines(os.path.join(tmp, "p", "a.json"), MIXED)
-    write_lines(os.path.join(tmp, "p", "b.json"), CLEAN)
+    write_lines(os.path.join(tmp, "p", "a.json"), lines(READABLE))
+    write_lines(os.path.join(tmp, "p", "b.json"), lines(BROKEN))
     return read_source(spark, {"name": "p", "format": "JSON", "paths": [os.path.join(tmp, "p")], "schema": PERSON_FIELDS})
 
 
@@ -55,7 +55,7 @@ def test_partitioned_write_is_rebalanced(spark, tmp):
 
 
 def test_strict_json_parses_every_declared_field(spark, tmp):
-    write_lines(os.path.join(tmp, "s", "a.json"), MIXED)
+    write_lines(os.path.join(tmp, "s", "a.json"), lines(READABLE))
     src = {"name": "s", "format": "JSON", "paths": [os.path.join(tmp, "s")], "schema": PERSON_FIELDS,
            "options": {"mode": "DROPMALFORMED"}}
     text = plan(read_source(spark, src).select("name"))

@@ -1,10 +1,9 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import write_lines
-from fixtures import CLEAN, CORRUPT, HEADED, MIXED, TRUNCATED, person_folder
+from fixtures import BROKEN, NOTHING, READABLE, TABLE, TRUNCATED, expected, inbox, lines
 from rowgate import read_source, read_sources
 from rowgate.jobs.common import PERSON_FIELDS
 
@@ -18,21 +17,18 @@ def rows(df):
 
 
 def test_declared_schema_names_and_types(spark, tmp):
-    df = read_source(spark, json_source([person_folder(tmp)]))
+    df = read_source(spark, json_source([inbox(tmp)]))
     assert df.schema.simpleString() == "struct<name:string,age:int,office:string>"
 
 
 def test_json_lines_blank_lines_and_missing_keys(spark, tmp):
-    path = write_lines(os.path.join(tmp, "a.json"), MIXED)
-    got = rows(read_source(spark, json_source([path])))
-    assert len(got) == 5
-    assert ("Cy Dale", None, "South") in got and ("Bo Chen", 41, "") in got
+    path = write_lines(os.path.join(tmp, "a.json"), lines(READABLE))
+    assert sorted(rows(read_source(spark, json_source([path]))), key=repr) == expected(READABLE)
 
 
 def test_malformed_lines_become_all_null_rows(spark, tmp):
-    path = write_lines(os.path.join(tmp, "c.json"), CORRUPT)
-    got = rows(read_source(spark, json_source([path])))
-    assert got.count((None, None, None)) == 2 and len(got) == 5
+    path = write_lines(os.path.join(tmp, "c.json"), lines(BROKEN))
+    assert sorted(rows(read_source(spark, json_source([path]))), key=repr) == expected(BROKEN)
 
 
 def test_odd_json_values(spark, tmp):
@@ -71,25 +67,23 @@ def test_truncated_lines_route_to_ko(spark, tmp):
 
 
 def test_csv_header_and_inference(spark, tmp):
-    path = write_lines(os.path.join(tmp, "h.csv"), HEADED)
-    src = {"name": "c", "format": "CSV", "paths": [path], "options": {"header": True, "inferSchema": True}}
+    path = write_lines(os.path.join(tmp, "h.csv"), TABLE)
+    src = {"name": "c", "format": "CSV", "paths": [path], "options": {"header": True, "inferSchema": True, "sep": "|"}}
     df = read_source(spark, src)
     assert df.schema.simpleString() == "struct<name:string,age:int,office:string>"
-    assert df.count() == 6
+    assert rows(df.filter("age > 40")) == [("Cato Wik", 44, "Bern"), ("Emil Roos", 71, "Pau")]
 
 
 def test_multi_path_keeps_duplicates(spark, tmp):
-    a = write_lines(os.path.join(tmp, "a.json"), MIXED)
-    b = write_lines(os.path.join(tmp, "b.json"), CLEAN)
+    a = write_lines(os.path.join(tmp, "a.json"), lines(READABLE))
+    b = write_lines(os.path.join(tmp, "b.json"), lines(BROKEN))
     df = read_source(spark, json_source([a, b, a]))
-    assert df.count() == 13
+    assert sorted(rows(df), key=repr) == expected(READABLE, BROKEN, READABLE)
 
 
 def test_directory_reads_every_file_as_the_format(spark, tmp):
-    df = read_source(spark, json_source([person_folder(tmp)]))
-    all_null = F.col("name").isNull() & F.col("age").isNull() & F.col("office").isNull()
-    counts = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(all_null).alias("blank")).collect()[0]
-    assert (counts.n, counts.blank) == (20, 9)
+    df = read_source(spark, json_source([inbox(tmp)]))
+    assert sorted(rows(df), key=repr) == expected(READABLE, BROKEN)
 
 
 def test_fail_fast_reads_every_declared_field(spark, tmp):
@@ -97,20 +91,20 @@ def test_fail_fast_reads_every_declared_field(spark, tmp):
     df = read_source(spark, json_source([path], options={"mode": "FAILFAST"}))
     with pytest.raises(Exception):
         df.select("name").collect()
-    ok = write_lines(os.path.join(tmp, "ok.json"), CLEAN + [""])
-    assert read_source(spark, json_source([ok], options={"mode": "FAILFAST"})).count() == 3
+    ok = write_lines(os.path.join(tmp, "ok.json"), [BROKEN[0][0], "", READABLE[0][0]])
+    assert read_source(spark, json_source([ok], options={"mode": "FAILFAST"})).count() == 2
 
 
 def test_partition_discovery(spark, tmp):
-    write_lines(os.path.join(tmp, "p", "day=2026-01-02", "a.json"), CLEAN)
+    write_lines(os.path.join(tmp, "p", "day=2026-01-02", "a.json"), lines(READABLE[:1]))
     df = read_source(spark, json_source([os.path.join(tmp, "p")]))
     assert df.columns == ["name", "age", "office", "day"]
     assert {r.day.isoformat() for r in df.collect()} == {"2026-01-02"}
 
 
 def test_text_and_parquet_pass_through(spark, tmp):
-    path = write_lines(os.path.join(tmp, "t.json"), MIXED)
-    assert read_source(spark, {"name": "t", "format": "text", "paths": path}).count() == 7
+    path = write_lines(os.path.join(tmp, "t.json"), lines(READABLE))
+    assert read_source(spark, {"name": "t", "format": "text", "paths": path}).count() == len(READABLE)
     out = os.path.join(tmp, "pq")
     spark.createDataFrame([(1, "a")], "id int, v string").write.parquet(out)
     assert read_source(spark, {"name": "q", "format": "PARQUET", "paths": [out]}).count() == 1
@@ -129,7 +123,7 @@ def test_read_errors(spark, source):
 
 
 def test_repeated_source_name_refused(spark, tmp):
-    path = write_lines(os.path.join(tmp, "a.json"), CLEAN)
+    path = write_lines(os.path.join(tmp, "a.json"), lines(READABLE[:1]))
     with pytest.raises(RuntimeError, match="Error reading sources"):
         read_sources(spark, [json_source([path]), json_source([path])])
     tables = read_sources(spark, [json_source([path]), {**json_source([path]), "name": "q"}])
@@ -162,15 +156,15 @@ def test_inferred_json_keeps_keys_that_differ_only_in_case(spark, tmp):
 
 
 def test_inferred_json_without_collisions_stays_in_the_session(spark, tmp):
-    path = write_lines(os.path.join(tmp, "c.json"), CLEAN)
+    path = write_lines(os.path.join(tmp, "c.json"), lines(READABLE[:1]))
     df = read_source(spark, {"name": "c", "format": "json", "paths": [path], "schema": []})
     assert df.sparkSession is spark
     assert df.schema.simpleString() == "struct<age:bigint,name:string,office:string>"
 
 
 def test_declared_corrupt_record_column_keeps_the_raw_line(spark, tmp):
-    path = write_lines(os.path.join(tmp, "c.json"), CORRUPT)
+    path = write_lines(os.path.join(tmp, "c.json"), lines(BROKEN))
     fields = PERSON_FIELDS + [{"field": "_corrupt_record", "type": "STRING"}]
     df = read_source(spark, {"name": "c", "format": "JSON", "paths": [path], "schema": fields})
     bad = sorted(r._corrupt_record for r in df.collect() if r._corrupt_record is not None)
-    assert bad == sorted([CORRUPT[3], CORRUPT[4]])
+    assert bad == sorted(line for line, row in BROKEN if row == NOTHING)

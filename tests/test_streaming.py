@@ -1,7 +1,7 @@
 import os
 
 from conftest import write_lines
-from fixtures import CLEAN, CORRUPT, MIXED
+from fixtures import BROKEN, READABLE, accepted, expected, lines
 from rowgate.jobs.common import PERSON_FIELDS
 from rowgate.streaming.ingest_stream import start_ingest_stream
 
@@ -20,15 +20,16 @@ def test_restart_resumes_without_rereading(spark, tmp):
                                 available_now=True)
         q.awaitTermination()
 
-    write_lines(os.path.join(inbox, "hq_people", "ingest_date=2026-01-01", "a.json"), MIXED)
-    write_lines(os.path.join(inbox, "branch_people", "ingest_date=2026-01-01", "b.json"), CLEAN)
+    write_lines(os.path.join(inbox, "hq_people", "ingest_date=2026-01-01", "a.json"), lines(READABLE))
+    write_lines(os.path.join(inbox, "branch_people", "ingest_date=2026-01-01", "b.json"), lines(READABLE[:1]))
     run()
-    write_lines(os.path.join(inbox, "hq_people", "ingest_date=2026-01-02", "c.json"), CORRUPT)
+    write_lines(os.path.join(inbox, "hq_people", "ingest_date=2026-01-02", "c.json"), lines(BROKEN))
     run()
     run()
     oks = spark.read.option("header", True).schema("name string, age int, office string, source_name string, dt timestamp").csv(ok)
     kos = spark.read.schema("name string, age int, office string, validation_errors string, source_name string").json(ko)
-    assert (oks.count(), kos.count()) == (9, 4)
+    whole = expected(READABLE, READABLE[:1], BROKEN)
+    assert (oks.count(), kos.count()) == (len(accepted(whole)), len(whole) - len(accepted(whole)))
     assert {r.source_name for r in oks.collect()} == {"hq_people", "branch_people"}
     assert oks.select("batch").distinct().count() == 3
 
