@@ -5,10 +5,11 @@ the restaurant that all contexts share, and that one falls back on a uniform cho
 its predecessor's hash, cut to ``CONTEXT_BITS`` bits, so the number of restaurants is fixed while every word of every
 training text takes a seat.
 
-Words are dealt to buckets by hash. A bucket holds all customers of its words and the places where texts use them, so it
-can seat them on its own, given the number of tables in each restaurant. Gibbs sampling goes over the buckets; between
-sweeps only these numbers are added up. A bucket's seating follows from its row and the totals of the sweeps before, so
-a lost task is simply run again.
+Texts are worked on in slices. A slice keeps its own tokens and asks for the probability of each distinct pair of word
+and context once, however often its texts use it. Words are dealt to buckets by hash. A bucket holds the training counts
+of its words, so it can seat their customers on its own, given the number of tables in each restaurant. Gibbs sampling
+goes over the buckets; between sweeps only these numbers are added up. A bucket's seating follows from its row and the
+totals of the sweeps before, so a lost task is simply run again.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from rowgate.llm.repeats import from_planes, to_planes
 from rowgate.llm.words import mix, split_words, text_slices
-from rowgate.workspace import new_run_dir
+from rowgate.workspace import join, new_run_dir
 
 CONTEXT_BITS = 12
 CONTEXTS = 1 << CONTEXT_BITS
@@ -32,11 +33,14 @@ CONTEXTS = 1 << CONTEXT_BITS
 SWEEPS, BURN_IN = 4, 1
 #: Concentration of every restaurant; its discount is estimated from the counts.
 STRENGTH = 0.5
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 2_000_000
+#: Bytes of packed questions to one bucket that a task answers at once; a bucket with more gets several tasks.
+PART_BYTES = 16 << 20
 END, START = np.uint64(0x454E44), np.uint64(0x5354415254)
 
-_USES = "slice long, bucket int, words binary, word binary, context binary, doc binary, times binary, learns binary, ids array<{id}>, sizes array<bigint>"
-_BUCKET = "bucket int, pairs struct<word:binary,context:binary,count:binary>, uses array<struct<slice:bigint,pair:binary,doc:binary,times:binary>>, slice long, ids array<{id}>, sizes array<bigint>"
+_SLICE = "slice long, bucket int, words binary, word binary, context binary, count binary, ids array<{id}>, sizes array<bigint>, tokens binary"
+_PAIRS = "bucket int, word long, context int, count long"
+_BUCKET = "bucket int, words binary, word binary, context binary, count binary"
 
 
 @dataclass
@@ -51,8 +55,12 @@ class Totals:
     discounts: tuple[float, float]
 
 
+def _rows(names: str, rows: list[tuple], *kinds: pa.DataType) -> dict[str, pa.Array]:
+    return {name: pa.array(x, kind) for name, x, kind in zip(names.split(), zip(*rows, strict=True), kinds, strict=True)}
+
+
 def _pack(slices: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """For each slice and bucket: its words, and for each word, context and text the number of uses."""
+    """A slice's pairs of word and context, one row for each bucket, and a row with its texts as places in these pairs."""
     task = TaskContext.get().partitionId() << 32
     for number, part in enumerate(slices):
         words, docs = split_words(part["text"]), part.num_rows
@@ -60,49 +68,46 @@ def _pack(slices: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordB
         tokens = np.insert(words.hashes, words.first[1:], END)
         before = np.append(START, tokens[:-1])
         before[first[:-1]] = START
-        owner = np.repeat(np.arange(docs), np.diff(first))
         distinct, word = np.unique(tokens, return_inverse=True)
-        keys, times = np.unique(((word << CONTEXT_BITS) | (mix(before) >> np.uint64(64 - CONTEXT_BITS)).astype(np.int64)) * docs + owner, return_counts=True)
-        keys, doc = np.divmod(keys, docs)
-        word, context = keys >> CONTEXT_BITS, keys & (CONTEXTS - 1)
-        by = (mix(distinct) % np.uint64(buckets)).astype(np.int64)
-        learns = np.packbits(part["learns"].to_numpy(zero_copy_only=False).astype(bool)).tobytes()
-        place = np.zeros(len(distinct), np.int64)
-        order = np.argsort(by[word], kind="stable")
-        cuts = np.searchsorted(by[word][order], np.arange(buckets + 1))
+        by = (distinct % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(by, kind="stable")
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        context = (mix(before) >> np.uint64(64 - CONTEXT_BITS)).astype(np.int64)
+        pairs, use = np.unique((place[word] << CONTEXT_BITS) | context, return_inverse=True)
+        learns = np.repeat(part["learns"].to_numpy(zero_copy_only=False).astype(bool), np.diff(first))
+        count = np.bincount(use[learns], minlength=len(pairs)).astype(np.uint32)
+        cuts = np.searchsorted(by[order], np.arange(buckets + 1))
+        pair_cuts = np.searchsorted(pairs, cuts << CONTEXT_BITS)
         rows = []
-        for b in range(buckets):
-            if cuts[b] < cuts[b + 1]:
-                mine, own = np.flatnonzero(by == b), order[cuts[b] : cuts[b + 1]]
-                place[mine] = np.arange(len(mine))
-                rows.append((task + number, b, to_planes(distinct[mine], 8), *(to_planes(x[own].astype(np.uint32), 4) for x in (place[word], context, doc, times)), learns, None, None))
-        rows.append((task + number, number % buckets, *[None] * 6, part["id"].to_pylist(), np.diff(first)))
-        kinds = (pa.int64(), pa.int32(), *[pa.binary()] * 6, pa.list_(part["id"].type), pa.list_(pa.int64()))
-        names = ("slice", "bucket", "words", "word", "context", "doc", "times", "learns", "ids", "sizes")
-        yield pa.record_batch([pa.array(x, k) for x, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
-
-
-def _gather(bucket: pa.Table, kind: pa.DataType) -> pa.Table:
-    """A bucket as one row: pairs of word and context with their training counts, and each slice's uses of them."""
-    rows = bucket.to_pylist()
-    known = [x for x in rows if x["ids"] is None]
-    own = [{k: from_planes(x[k], 8 if k == "words" else 4, np.uint64 if k == "words" else np.uint32) for k in ("words", "word", "context", "doc", "times")} for x in known]
-    words = np.unique(np.concatenate([x["words"] for x in own])) if own else np.zeros(0, np.uint64)
-    keys = [(np.searchsorted(words, x["words"])[x["word"]] << CONTEXT_BITS) | x["context"].astype(np.int64) for x in own]
-    pairs = np.unique(np.concatenate(keys)) if own else np.zeros(0, np.int64)
-    count, uses = np.zeros(len(pairs), np.int64), []
-    for row, x, key in zip(known, own, keys, strict=True):
-        at = np.searchsorted(pairs, key)
-        learns = np.unpackbits(np.frombuffer(row["learns"], np.uint8))[x["doc"]].astype(bool)
-        count += np.bincount(at[learns], weights=x["times"][learns], minlength=len(pairs)).astype(np.int64)
-        uses.append({"slice": row["slice"], "pair": to_planes(np.diff(at, prepend=0).astype(np.uint32), 4), "doc": to_planes(x["doc"], 4), "times": to_planes(x["times"], 4)})
-    packed = {"word": to_planes(np.diff(pairs >> CONTEXT_BITS, prepend=0).astype(np.uint32), 4), "context": to_planes((pairs & (CONTEXTS - 1)).astype(np.uint32), 4), "count": to_planes(count, 8)}
-    out = [(known[0]["bucket"], packed, uses, None, None, None)] if own else []
-    out += [(None, None, None, x["slice"], x["ids"], x["sizes"]) for x in rows if x["ids"] is not None]
-    pair = pa.struct([(x, pa.binary()) for x in ("word", "context", "count")])
-    use = pa.struct([("slice", pa.int64()), *((x, pa.binary()) for x in ("pair", "doc", "times"))])
-    kinds = (pa.int32(), pair, pa.list_(use), pa.int64(), pa.list_(kind), pa.list_(pa.int64()))
-    return pa.table([pa.array(x, k) for x, k in zip(zip(*out, strict=True), kinds, strict=True)], names=["bucket", "pairs", "uses", "slice", "ids", "sizes"])
+        for b in np.flatnonzero(np.diff(cuts)).tolist():
+            own = slice(pair_cuts[b], pair_cuts[b + 1])
+            inside = ((pairs[own] >> CONTEXT_BITS) - cuts[b]).astype(np.uint32), (pairs[own] & (CONTEXTS - 1)).astype(np.uint32)
+            rows.append((task + number, b, to_planes(distinct[order[cuts[b] : cuts[b + 1]]], 8), *(to_planes(x, 4) for x in (*inside, count[own])), None, None, None))
+        rows.append((task + number, *[None] * 5, part["id"].to_pylist(), np.diff(first), to_planes(use.astype(np.uint32), 4)))
+        kinds = (pa.int64(), pa.int32(), *[pa.binary()] * 4, pa.list_(part["id"].type), pa.list_(pa.int64()), pa.binary())
+        yield pa.RecordBatch.from_pydict(_rows("slice bucket words word context count ids sizes tokens", rows, *kinds))
+
+
+def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (batch.slice(k, 1).to_pylist()[0] for batch in batches for k in range(batch.num_rows))
+
+
+def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each pair of a slice."""
+    for row in _one_by_one(batches):
+        word, context, count = (from_planes(row[x], 4, np.uint32) for x in ("word", "context", "count"))
+        words = from_planes(row["words"], 8, np.int64)[word]
+        yield pa.RecordBatch.from_pydict({"bucket": np.full(len(word), row["bucket"], np.int32), "word": words, "context": context.astype(np.int32), "count": count.astype(np.int64)})
+
+
+def _gather(bucket: pa.Table) -> pa.Table:
+    """A bucket's pairs, each with its count over all training texts, as one row in order of word and context."""
+    words, word = np.unique(bucket["word"].to_numpy().view(np.uint64), return_inverse=True)
+    context, count = bucket["context"].to_numpy(), bucket["count"].to_numpy()
+    order = np.argsort((word << CONTEXT_BITS) | context)
+    packed = to_planes(words, 8), to_planes(np.diff(word[order], prepend=0), 4), to_planes(context[order], 4), to_planes(count[order], 8)
+    return pa.table(_rows("bucket words word context count", [(bucket["bucket"][0].as_py(), *packed)], pa.int32(), *[pa.binary()] * 4))
 
 
 def seat(customers: np.ndarray, fresh: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
@@ -123,7 +128,7 @@ def seat(customers: np.ndarray, fresh: np.ndarray, discount: float, random: np.r
     return tables
 
 
-def _unpack(pairs: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _unpack(pairs: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     word, context = (from_planes(pairs[x], 4, np.uint32).astype(np.int64) for x in ("word", "context"))
     return np.cumsum(word), context, from_planes(pairs["count"], 8, np.int64)
 
@@ -153,76 +158,93 @@ def _totals(buckets: DataFrame, past: list[Totals]) -> Totals:
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         customers, tables, rest = np.zeros(CONTEXTS), np.zeros(CONTEXTS), np.zeros(7)
-        for batch in batches:
-            for bucket, pairs in zip(batch["bucket"].to_pylist(), batch["pairs"].to_pylist(), strict=True):
-                word, context, count = _unpack(pairs)
-                now = (count > 0).astype(np.int64)
+        for row in _one_by_one(batches):
+            word, context, count = _unpack(row)
+            now = (count > 0).astype(np.int64)
+            own = np.bincount(word, weights=now)
+            shared = np.minimum(own, 1)
+            for now, shared, _ in _sweeps(row["bucket"], word, context, count, sent.value):
                 own = np.bincount(word, weights=now)
-                shared = np.minimum(own, 1)
-                for now, shared, _ in _sweeps(bucket, word, context, count, sent.value):
-                    own = np.bincount(word, weights=now)
-                customers += np.bincount(context, weights=count, minlength=CONTEXTS)
-                tables += np.bincount(context, weights=now, minlength=CONTEXTS)
-                rest += [shared.sum(), count.sum(), (own > 0).sum(), (count == 1).sum(), (count == 2).sum(), (own == 1).sum(), (own == 2).sum()]
+            customers += np.bincount(context, weights=count, minlength=CONTEXTS)
+            tables += np.bincount(context, weights=now, minlength=CONTEXTS)
+            rest += [shared.sum(), count.sum(), (own > 0).sum(), (count == 1).sum(), (count == 2).sum(), (own == 1).sum(), (own == 2).sum()]
         yield pa.record_batch([pa.array(np.arange(CONTEXTS + 7)), pa.array(np.append(customers, rest)), pa.array(np.append(tables, np.zeros(7)))], names=["place", "a", "b"])
 
-    found = buckets.select("bucket", "pairs").mapInArrow(add, "place long, a double, b double").groupBy("place").agg(F.sum("a"), F.sum("b")).toPandas().sort_values("place")
+    found = buckets.select("bucket", "word", "context", "count").mapInArrow(add, "place long, a double, b double").groupBy("place").agg(F.sum("a"), F.sum("b")).toPandas().sort_values("place")
     a, b = (found.iloc[:, k].to_numpy().astype(np.int64) for k in (1, 2)) if len(found) else [np.zeros(CONTEXTS + 7, np.int64)] * 2
     shared, tokens, words, *ones = a[CONTEXTS:].tolist()
     discounts = tuple(min(0.95, max(0.05, one / max(1, one + 2 * two))) for one, two in (ones[:2], ones[2:]))
     return Totals(a[:CONTEXTS], b[:CONTEXTS], shared, tokens, words, discounts)
 
 
+def _answer(questions: pa.Table, bucket: pa.Table) -> pa.Table:
+    """For each slice's pairs in a bucket: log10 probability, and how often the training texts hold the word."""
+    known = bucket.slice(0, 1).to_pylist()[0]
+    words, seen = from_planes(known["words"], 8, np.uint64), from_planes(known["seen"], 8, np.int64)
+    word, context = (from_planes(known[x], 4, np.uint32).astype(np.int64) for x in ("word", "context"))
+    pairs, chance = (np.cumsum(word) << CONTEXT_BITS) | context, np.frombuffer(known["chance"], np.float32)
+    rows = []
+    for x in _one_by_one(questions.to_batches()):
+        own = np.searchsorted(words, from_planes(x["words"], 8, np.uint64))[from_planes(x["word"], 4, np.uint32)]
+        at = np.searchsorted(pairs, (own << CONTEXT_BITS) | from_planes(x["context"], 4, np.uint32).astype(np.int64))
+        rows.append({"slice": x["slice"], "bucket": x["bucket"], "chance": chance[at].tobytes(), "seen": to_planes(seen[own], 8)})
+    kinds = {"slice": pa.int64(), "bucket": pa.int32(), "chance": pa.binary(), "seen": pa.binary()}
+    return pa.Table.from_pylist(rows, pa.schema(kinds))  # a part may have no questions
+
+
 def score_texts(docs: DataFrame, learns: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Log10 probability of each text under a model of the texts for which ``learns`` is true.
 
     Columns: the id under its name, ``n_tokens`` (words and one end), ``n_known`` (tokens that the training texts hold),
     ``train_tokens``, ``base_score`` (single words, one added to each count) and ``score``. A null or empty text is one
     end. Rows that repeat an id are scored each for itself; without training texts all words are unknown. Other columns
-    are left out. The buckets lie in a folder under ``spark.checkpoint.dir`` that the result reads.
+    are left out. Slices and buckets lie in a folder under ``spark.checkpoint.dir`` that the result reads.
     """
     spark = docs.sparkSession
     n_buckets = 6 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     kind = docs.schema[doc_id].dataType.simpleString()
-    keyed = docs.select(F.col(doc_id).alias("id"), F.coalesce(learns, F.lit(False)).alias("learns"), F.col(text).alias("text"))
-    uses = keyed.mapInArrow(lambda batches: _pack(text_slices(batches, "text", SLICE_BYTES), n_buckets), _USES.format(id=kind))
     where = new_run_dir(spark, "scoring")
-    uses.groupBy("bucket").applyInArrow(lambda x: _gather(x, x["ids"].type.value_type), _BUCKET.format(id=kind)).write.parquet(where)
-    stored = spark.read.parquet(where)
-    buckets = stored.filter("bucket is not null")
+    keyed = docs.select(F.col(doc_id).alias("id"), F.coalesce(learns, F.lit(False)).alias("learns"), F.col(text).alias("text"))
+    keyed.mapInArrow(lambda batches: _pack(text_slices(batches, "text", SLICE_BYTES), n_buckets), _SLICE.format(id=kind)).write.parquet(join(where, "slices"))
+    slices = spark.read.parquet(join(where, "slices"))
+    asked = slices.filter("bucket is not null").select("slice", "bucket", "words", "word", "context", "count")
+    counts = asked.drop("slice").mapInArrow(_pairs, _PAIRS).groupBy("bucket", "word", "context").agg(F.sum("count").alias("count"))
+    counts.groupBy("bucket").applyInArrow(_gather, _BUCKET).write.parquet(join(where, "buckets"))
+    buckets = spark.read.parquet(join(where, "buckets"))
     past: list[Totals] = []
     for _ in range(SWEEPS):
         past.append(_totals(buckets, past))
-    sent = spark.sparkContext.broadcast(past)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sent.value[0]
-        for batch in (whole.slice(k, 1) for whole in batches for k in range(whole.num_rows)):  # a bucket at a time
-            for bucket, pairs, uses in zip(*(batch[x].to_pylist() for x in ("bucket", "pairs", "uses")), strict=True):
-                word, context, count = _unpack(pairs)
-                chances = [x[2] for x in _sweeps(bucket, word, context, count, sent.value)][BURN_IN:]
-                n = np.bincount(word, weights=count)[word]
-                each = np.log10(np.mean(chances, 0)), np.log10((n + 1) / (total.tokens + total.words + 1)), n > 0
-                rows = []
-                for use in uses:
-                    pair = np.cumsum(from_planes(use["pair"], 4, np.uint32), dtype=np.uint32)
-                    doc, times = (from_planes(use[x], 4, np.uint32) for x in ("doc", "times"))
-                    rows.append((use["slice"], *(np.bincount(doc, weights=x[pair] * times) for x in each)))
-                yield pa.record_batch([pa.array(x, k) for x, k in zip(zip(*rows, strict=True), (pa.int64(), *[pa.list_(pa.float64())] * 3), strict=True)], names=["slice", "score", "base_score", "known"])
-
-    def give_back(key: tuple, rows: pa.Table, sums: pa.Table) -> pa.Table:
-        ids, sizes = rows["ids"][0].values, rows["sizes"][0].values
-        total = np.zeros((3, len(ids)))
-        for k, name in enumerate(("score", "base_score", "known")):
-            for x in sums[name]:
-                total[k, : len(x.values)] += x.values.to_numpy()
-        columns = [ids, sizes, pa.array(total[2].astype(np.int64)), pa.array(total[1]), pa.array(total[0])]
-        return pa.table(columns, names=[doc_id, "n_tokens", "n_known", "base_score", "score"])
-
-    sums = buckets.mapInArrow(add_up, "slice long, score array<double>, base_score array<double>, known array<double>")
-    owners = stored.filter("slice is not null").select("slice", "ids", "sizes")
-    out = owners.groupBy("slice").cogroup(sums.groupBy("slice")).applyInArrow(give_back, f"`{doc_id}` {kind}, n_tokens long, n_known long, base_score double, score double")
-    return out.withColumn("train_tokens", F.lit(past[0].tokens).cast("long"))
+    total, sent = past[0], spark.sparkContext.broadcast(past)
+
+    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _one_by_one(batches):
+            word, context, count = _unpack(row)
+            chance = np.mean([x[2] for x in _sweeps(row["bucket"], word, context, count, sent.value)][BURN_IN:], 0)
+            seen = np.bincount(word, weights=count).astype(np.int64)
+            found = row["bucket"], row["words"], row["word"], row["context"], np.log10(chance).astype(np.float32).tobytes(), to_planes(seen, 8)
+            yield pa.RecordBatch.from_pydict(_rows("bucket words word context chance seen", [found], pa.int32(), *[pa.binary()] * 5))
+
+    def give_back(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by("bucket")
+        chance = np.concatenate([np.frombuffer(x.as_py(), np.float32) for x in answers["chance"]]).astype(np.float64)
+        seen = np.concatenate([from_planes(x.as_py(), 8, np.int64) for x in answers["seen"]])
+        ids, sizes = texts["ids"][0].values, texts["sizes"][0].values
+        first = np.cumsum(sizes.to_numpy()) - sizes.to_numpy()
+        use = from_planes(texts["tokens"][0].as_py(), 4, np.uint32)
+        each = (seen > 0).astype(np.int64), np.log10((seen + 1) / (total.tokens + total.words + 1)), chance
+        return pa.table([ids, sizes, *(pa.array(np.add.reduceat(x[use], first)) for x in each)], names=[doc_id, "n_tokens", "n_known", "base_score", "score"])
+
+    # one row for each bucket, so small enough to send to all tasks
+    size = F.sum(F.length("words") + F.length("word") + F.length("context"))
+    parts = F.broadcast(asked.groupBy("bucket").agg(F.ceil(size / PART_BYTES).cast("int").alias("parts")))
+    questions = asked.drop("count").join(parts, "bucket").withColumn("part", F.pmod(F.hash("slice"), "parts")).drop("parts")
+    priced = buckets.mapInArrow(price, "bucket int, words binary, word binary, context binary, chance binary, seen binary")
+    priced = priced.join(parts, "bucket").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+
+    answers = questions.groupBy("bucket", "part").cogroup(priced.groupBy("bucket", "part")).applyInArrow(_answer, "slice long, bucket int, chance binary, seen binary")
+    texts = slices.filter("bucket is null").select("slice", "ids", "sizes", "tokens")
+    out = texts.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(give_back, f"`{doc_id}` {kind}, n_tokens long, n_known long, base_score double, score double")
+    return out.withColumn("train_tokens", F.lit(total.tokens).cast("long"))
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
