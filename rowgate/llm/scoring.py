@@ -38,9 +38,11 @@ SLICE_BYTES = 2_000_000
 PART_BYTES = 16 << 20
 END, START = np.uint64(0x454E44), np.uint64(0x5354415254)
 
-_SLICE = "slice long, bucket int, words binary, word binary, context binary, count binary, ids array<{id}>, sizes array<bigint>, tokens binary"
-_PAIRS = "bucket int, word long, context int, count long"
-_BUCKET = "bucket int, words binary, word binary, context binary, count binary"
+#: Logarithms travel as multiples of this.
+LOG_STEP = 2.0**-14
+
+_SLICE = "slice long, bucket int, size long, words binary, word binary, context binary, count binary, ids array<{id}>, sizes array<bigint>, tokens binary"
+_BUCKET = "bucket int, parts int, words binary, word binary, context binary, count binary"
 
 
 @dataclass
@@ -59,6 +61,20 @@ def _rows(names: str, rows: list[tuple], *kinds: pa.DataType) -> dict[str, pa.Ar
     return {name: pa.array(x, kind) for name, x, kind in zip(names.split(), zip(*rows, strict=True), kinds, strict=True)}
 
 
+def _packed(words: np.ndarray, pairs: np.ndarray, count: np.ndarray) -> tuple[bytes, bytes, bytes, bytes]:
+    """Sorted hashes of words, and sorted pairs of a place among them and a context, with their counts."""
+    return to_planes(words, 8), to_planes(np.diff(pairs >> CONTEXT_BITS, prepend=0), 4), to_planes(pairs & (CONTEXTS - 1), 2), to_planes(count, 8)
+
+
+def _places(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    """Of each pair: the place of its word, and its context."""
+    return np.cumsum(from_planes(row["word"], 4, np.int64)), from_planes(row["context"], 2, np.int64)
+
+
+def _unpack(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return *_places(row), from_planes(row["count"], 8, np.int64)
+
+
 def _pack(slices: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """A slice's pairs of word and context, one row for each bucket, and a row with its texts as places in these pairs."""
     task = TaskContext.get().partitionId() << 32
@@ -76,38 +92,31 @@ def _pack(slices: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordB
         context = (mix(before) >> np.uint64(64 - CONTEXT_BITS)).astype(np.int64)
         pairs, use = np.unique((place[word] << CONTEXT_BITS) | context, return_inverse=True)
         learns = np.repeat(part["learns"].to_numpy(zero_copy_only=False).astype(bool), np.diff(first))
-        count = np.bincount(use[learns], minlength=len(pairs)).astype(np.uint32)
+        count = np.bincount(use[learns], minlength=len(pairs))
         cuts = np.searchsorted(by[order], np.arange(buckets + 1))
         pair_cuts = np.searchsorted(pairs, cuts << CONTEXT_BITS)
         rows = []
         for b in np.flatnonzero(np.diff(cuts)).tolist():
             own = slice(pair_cuts[b], pair_cuts[b + 1])
-            inside = ((pairs[own] >> CONTEXT_BITS) - cuts[b]).astype(np.uint32), (pairs[own] & (CONTEXTS - 1)).astype(np.uint32)
-            rows.append((task + number, b, to_planes(distinct[order[cuts[b] : cuts[b + 1]]], 8), *(to_planes(x, 4) for x in (*inside, count[own])), None, None, None))
-        rows.append((task + number, *[None] * 5, part["id"].to_pylist(), np.diff(first), to_planes(use.astype(np.uint32), 4)))
-        kinds = (pa.int64(), pa.int32(), *[pa.binary()] * 4, pa.list_(part["id"].type), pa.list_(pa.int64()), pa.binary())
-        yield pa.RecordBatch.from_pydict(_rows("slice bucket words word context count ids sizes tokens", rows, *kinds))
+            packed = _packed(distinct[order[cuts[b] : cuts[b + 1]]], pairs[own] - (cuts[b] << CONTEXT_BITS), count[own])
+            rows.append((task + number, b, sum(map(len, packed)), *packed, None, None, None))
+        rows.append((task + number, *[None] * 6, part["id"].to_pylist(), np.diff(first), to_planes(use.astype(np.uint32), 4)))
+        kinds = (pa.int64(), pa.int32(), pa.int64(), *[pa.binary()] * 4, pa.list_(part["id"].type), pa.list_(pa.int64()), pa.binary())
+        yield pa.RecordBatch.from_pydict(_rows("slice bucket size words word context count ids sizes tokens", rows, *kinds))
 
 
 def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     return (batch.slice(k, 1).to_pylist()[0] for batch in batches for k in range(batch.num_rows))
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each pair of a slice."""
-    for row in _one_by_one(batches):
-        word, context, count = (from_planes(row[x], 4, np.uint32) for x in ("word", "context", "count"))
-        words = from_planes(row["words"], 8, np.int64)[word]
-        yield pa.RecordBatch.from_pydict({"bucket": np.full(len(word), row["bucket"], np.int32), "word": words, "context": context.astype(np.int32), "count": count.astype(np.int64)})
-
-
-def _gather(bucket: pa.Table) -> pa.Table:
-    """A bucket's pairs, each with its count over all training texts, as one row in order of word and context."""
-    words, word = np.unique(bucket["word"].to_numpy().view(np.uint64), return_inverse=True)
-    context, count = bucket["context"].to_numpy(), bucket["count"].to_numpy()
-    order = np.argsort((word << CONTEXT_BITS) | context)
-    packed = to_planes(words, 8), to_planes(np.diff(word[order], prepend=0), 4), to_planes(context[order], 4), to_planes(count[order], 8)
-    return pa.table(_rows("bucket words word context count", [(bucket["bucket"][0].as_py(), *packed)], pa.int32(), *[pa.binary()] * 4))
+def _merge(rows: pa.Table) -> pa.Table:
+    """The pairs of some rows of one bucket as one row, with their counts added up."""
+    found = [(from_planes(x["words"], 8, np.uint64), *_unpack(x)) for x in _one_by_one(rows.to_batches())]
+    words = np.unique(np.concatenate([x[0] for x in found]))
+    pairs, at = np.unique(np.concatenate([(np.searchsorted(words, own)[word] << CONTEXT_BITS) | context for own, word, context, _ in found]), return_inverse=True)
+    count = np.bincount(at, weights=np.concatenate([x[3] for x in found])).astype(np.int64)
+    row = rows["bucket"][0].as_py(), rows["parts"][0].as_py(), *_packed(words, pairs, count)
+    return pa.table(_rows("bucket parts words word context count", [row], pa.int32(), pa.int32(), *[pa.binary()] * 4))
 
 
 def seat(customers: np.ndarray, fresh: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
@@ -128,11 +137,6 @@ def seat(customers: np.ndarray, fresh: np.ndarray, discount: float, random: np.r
     return tables
 
 
-def _unpack(pairs: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    word, context = (from_planes(pairs[x], 4, np.uint32).astype(np.int64) for x in ("word", "context"))
-    return np.cumsum(word), context, from_planes(pairs["count"], 8, np.int64)
-
-
 def _sweeps(bucket: int, word: np.ndarray, context: np.ndarray, count: np.ndarray, past: list[Totals]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """After each sweep: tables of each pair, tables of each word in the shared restaurant, and the probability of each pair before it."""
     tables = (count > 0).astype(np.int64)
@@ -181,13 +185,14 @@ def _answer(questions: pa.Table, bucket: pa.Table) -> pa.Table:
     """For each slice's pairs in a bucket: log10 probability, and how often the training texts hold the word."""
     known = bucket.slice(0, 1).to_pylist()[0]
     words, seen = from_planes(known["words"], 8, np.uint64), from_planes(known["seen"], 8, np.int64)
-    word, context = (from_planes(known[x], 4, np.uint32).astype(np.int64) for x in ("word", "context"))
-    pairs, chance = (np.cumsum(word) << CONTEXT_BITS) | context, np.frombuffer(known["chance"], np.float32)
+    word, context = _places(known)
+    pairs, chance = (word << CONTEXT_BITS) | context, from_planes(known["chance"], 3, np.uint32)
     rows = []
     for x in _one_by_one(questions.to_batches()):
-        own = np.searchsorted(words, from_planes(x["words"], 8, np.uint64))[from_planes(x["word"], 4, np.uint32)]
-        at = np.searchsorted(pairs, (own << CONTEXT_BITS) | from_planes(x["context"], 4, np.uint32).astype(np.int64))
-        rows.append({"slice": x["slice"], "bucket": x["bucket"], "chance": chance[at].tobytes(), "seen": to_planes(seen[own], 8)})
+        word, context = _places(x)
+        own = np.searchsorted(words, from_planes(x["words"], 8, np.uint64))[word]
+        at = np.searchsorted(pairs, (own << CONTEXT_BITS) | context)
+        rows.append({"slice": x["slice"], "bucket": x["bucket"], "chance": to_planes(chance[at], 3), "seen": to_planes(seen[own], 8)})
     kinds = {"slice": pa.int64(), "bucket": pa.int32(), "chance": pa.binary(), "seen": pa.binary()}
     return pa.Table.from_pylist(rows, pa.schema(kinds))  # a part may have no questions
 
@@ -207,10 +212,15 @@ def score_texts(docs: DataFrame, learns: Column, doc_id: str = "doc_id", text: s
     keyed = docs.select(F.col(doc_id).alias("id"), F.coalesce(learns, F.lit(False)).alias("learns"), F.col(text).alias("text"))
     keyed.mapInArrow(lambda batches: _pack(text_slices(batches, "text", SLICE_BYTES), n_buckets), _SLICE.format(id=kind)).write.parquet(join(where, "slices"))
     slices = spark.read.parquet(join(where, "slices"))
-    asked = slices.filter("bucket is not null").select("slice", "bucket", "words", "word", "context", "count")
-    counts = asked.drop("slice").mapInArrow(_pairs, _PAIRS).groupBy("bucket", "word", "context").agg(F.sum("count").alias("count"))
-    counts.groupBy("bucket").applyInArrow(_gather, _BUCKET).write.parquet(join(where, "buckets"))
-    buckets = spark.read.parquet(join(where, "buckets"))
+    asked = slices.filter("bucket is not null")
+    # one row for each bucket, so small enough to send to all tasks
+    parts = F.broadcast(asked.groupBy("bucket").agg(F.ceil(F.sum("size") / PART_BYTES).cast("int").alias("parts")))
+    asked = asked.join(parts, "bucket").withColumn("part", F.pmod(F.hash("slice"), "parts"))
+    packed = ["words", "word", "context"]
+    asked.select("bucket", "part", "parts", *packed, "count").groupBy("bucket", "part").applyInArrow(_merge, _BUCKET).write.parquet(join(where, "parts"))
+    merged = spark.read.parquet(join(where, "parts"))
+    merged.filter("parts > 1").groupBy("bucket").applyInArrow(_merge, _BUCKET).write.parquet(join(where, "large"))
+    buckets = merged.filter("parts = 1").union(spark.read.parquet(join(where, "large")))
     past: list[Totals] = []
     for _ in range(SWEEPS):
         past.append(_totals(buckets, past))
@@ -221,12 +231,12 @@ def score_texts(docs: DataFrame, learns: Column, doc_id: str = "doc_id", text: s
             word, context, count = _unpack(row)
             chance = np.mean([x[2] for x in _sweeps(row["bucket"], word, context, count, sent.value)][BURN_IN:], 0)
             seen = np.bincount(word, weights=count).astype(np.int64)
-            found = row["bucket"], row["words"], row["word"], row["context"], np.log10(chance).astype(np.float32).tobytes(), to_planes(seen, 8)
-            yield pa.RecordBatch.from_pydict(_rows("bucket words word context chance seen", [found], pa.int32(), *[pa.binary()] * 5))
+            found = row["bucket"], row["parts"], row["words"], row["word"], row["context"], to_planes(np.round(-np.log10(chance) / LOG_STEP).astype(np.uint32), 3), to_planes(seen, 8)
+            yield pa.RecordBatch.from_pydict(_rows("bucket parts words word context chance seen", [found], pa.int32(), pa.int32(), *[pa.binary()] * 5))
 
     def give_back(texts: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("bucket")
-        chance = np.concatenate([np.frombuffer(x.as_py(), np.float32) for x in answers["chance"]]).astype(np.float64)
+        chance = -LOG_STEP * np.concatenate([from_planes(x.as_py(), 3, np.uint32) for x in answers["chance"]])
         seen = np.concatenate([from_planes(x.as_py(), 8, np.int64) for x in answers["seen"]])
         ids, sizes = texts["ids"][0].values, texts["sizes"][0].values
         first = np.cumsum(sizes.to_numpy()) - sizes.to_numpy()
@@ -234,13 +244,9 @@ def score_texts(docs: DataFrame, learns: Column, doc_id: str = "doc_id", text: s
         each = (seen > 0).astype(np.int64), np.log10((seen + 1) / (total.tokens + total.words + 1)), chance
         return pa.table([ids, sizes, *(pa.array(np.add.reduceat(x[use], first)) for x in each)], names=[doc_id, "n_tokens", "n_known", "base_score", "score"])
 
-    # one row for each bucket, so small enough to send to all tasks
-    size = F.sum(F.length("words") + F.length("word") + F.length("context"))
-    parts = F.broadcast(asked.groupBy("bucket").agg(F.ceil(size / PART_BYTES).cast("int").alias("parts")))
-    questions = asked.drop("count").join(parts, "bucket").withColumn("part", F.pmod(F.hash("slice"), "parts")).drop("parts")
-    priced = buckets.mapInArrow(price, "bucket int, words binary, word binary, context binary, chance binary, seen binary")
-    priced = priced.join(parts, "bucket").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
-
+    priced = buckets.mapInArrow(price, "bucket int, parts int, words binary, word binary, context binary, chance binary, seen binary")
+    priced = priced.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+    questions = asked.select("slice", "bucket", "part", *packed)
     answers = questions.groupBy("bucket", "part").cogroup(priced.groupBy("bucket", "part")).applyInArrow(_answer, "slice long, bucket int, chance binary, seen binary")
     texts = slices.filter("bucket is null").select("slice", "ids", "sizes", "tokens")
     out = texts.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(give_back, f"`{doc_id}` {kind}, n_tokens long, n_known long, base_score double, score double")

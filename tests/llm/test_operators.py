@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowgate.llm import near_duplicates as joins
+from rowgate.llm import scoring
 from rowgate.llm.decontamination import find_contamination
 from rowgate.llm.language import fit_language_model, label_languages
 from rowgate.llm.neighbours import nearest
@@ -17,7 +18,6 @@ from rowgate.llm.packing import pack
 from rowgate.llm.personal_data import find_personal_data, redact
 from rowgate.llm.preferences import preference_examples
 from rowgate.llm.repeated_spans import remove_repeated_spans
-from rowgate.llm.scoring import score_texts
 from rowgate.llm.tokens import count_tokens
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -126,19 +126,21 @@ def test_personal_data_keeps_certain_spans_and_redacts(spark):
     assert found[4] == ([], None) and found[5] == ([], "") and found[6][0] == []
 
 
-def test_scores_beat_single_words_and_match_their_counts(docs, empty):
+@pytest.mark.parametrize("part_bytes", [scoring.PART_BYTES, 100])
+def test_scores_beat_single_words_and_match_their_counts(docs, empty, monkeypatch, part_bytes):
+    monkeypatch.setattr(scoring, "PART_BYTES", part_bytes)
     learns = F.col("doc_id") % 5 != 1
     tokens = [[*words(x), "\n"] for x in TEXTS]
     seen = Counter(x for k, w in enumerate(tokens) if k % 5 != 1 for x in w)
     n = sum(seen.values())
-    rows = score_texts(docs, learns).collect()
+    rows = scoring.score_texts(docs, learns).collect()
     for x in rows:
         w = tokens[x.doc_id]
         assert (x.n_tokens, x.n_known, x.train_tokens) == (len(w), sum(seen[y] > 0 for y in w), n)
         assert x.base_score == pytest.approx(sum(math.log10((seen[y] + 1) / (n + len(seen) + 1)) for y in w))
         assert x.score < 0
     assert sum(x.score for x in rows) > sum(x.base_score for x in rows)
-    assert score_texts(empty, learns).count() == 0
+    assert scoring.score_texts(empty, learns).count() == 0
 
 
 def test_language_accuracy_on_held_out_texts(spark, small_tables):
