@@ -42,7 +42,8 @@ END, START = np.uint64(0x454E44), np.uint64(0x5354415254)
 LOG_STEP = 2.0**-14
 
 _SLICE = "slice long, bucket int, size long, words binary, word binary, context binary, count binary, ids array<{id}>, sizes array<bigint>, tokens binary"
-_BUCKET = "bucket int, parts int, words binary, word binary, context binary, count binary"
+_BUCKET = "bucket int, part int, parts int, words binary, word binary, context binary, count binary, questions array<struct<slice:bigint,pairs:binary>>"
+_ANSWER = "slice long, bucket int, chance binary, seen binary"
 
 
 @dataclass
@@ -57,6 +58,9 @@ class Totals:
     discounts: tuple[float, float]
 
 
+_ANSWERS = pa.schema({"slice": pa.int64(), "bucket": pa.int32(), "chance": pa.binary(), "seen": pa.binary()})
+
+
 def _rows(names: str, rows: list[tuple], *kinds: pa.DataType) -> dict[str, pa.Array]:
     return {name: pa.array(x, kind) for name, x, kind in zip(names.split(), zip(*rows, strict=True), kinds, strict=True)}
 
@@ -110,13 +114,18 @@ def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _merge(rows: pa.Table) -> pa.Table:
-    """The pairs of some rows of one bucket as one row, with their counts added up."""
-    found = [(from_planes(x["words"], 8, np.uint64), *_unpack(x)) for x in _one_by_one(rows.to_batches())]
-    words = np.unique(np.concatenate([x[0] for x in found]))
-    pairs, at = np.unique(np.concatenate([(np.searchsorted(words, own)[word] << CONTEXT_BITS) | context for own, word, context, _ in found]), return_inverse=True)
-    count = np.bincount(at, weights=np.concatenate([x[3] for x in found])).astype(np.int64)
-    row = rows["bucket"][0].as_py(), rows["parts"][0].as_py(), *_packed(words, pairs, count)
-    return pa.table(_rows("bucket parts words word context count", [row], pa.int32(), pa.int32(), *[pa.binary()] * 4))
+    """The pairs of some rows of one bucket as one row, with their counts added up, and each slice's places among them."""
+    found = list(_one_by_one(rows.to_batches()))
+    own = [(from_planes(x["words"], 8, np.uint64), *_unpack(x)) for x in found]
+    words = np.unique(np.concatenate([x[0] for x in own]))
+    keys = [(np.searchsorted(words, hashes)[word] << CONTEXT_BITS) | context for hashes, word, context, _ in own]
+    pairs, at = np.unique(np.concatenate(keys), return_inverse=True)
+    count = np.bincount(at, weights=np.concatenate([x[3] for x in own])).astype(np.int64)
+    asked = np.split(at, np.cumsum([len(x) for x in keys])[:-1])
+    questions = [{"slice": x["slice"], "pairs": to_planes(np.diff(y, prepend=0), 4)} for x, y in zip(found, asked, strict=True) if "slice" in x]
+    row = *(found[0][x] for x in ("bucket", "part", "parts")), *_packed(words, pairs, count), questions
+    question = pa.struct([("slice", pa.int64()), ("pairs", pa.binary())])
+    return pa.table(_rows("bucket part parts words word context count questions", [row], *[pa.int32()] * 3, *[pa.binary()] * 4, pa.list_(question)))
 
 
 def seat(customers: np.ndarray, fresh: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
@@ -181,20 +190,29 @@ def _totals(buckets: DataFrame, past: list[Totals]) -> Totals:
     return Totals(a[:CONTEXTS], b[:CONTEXTS], shared, tokens, words, discounts)
 
 
-def _answer(questions: pa.Table, bucket: pa.Table) -> pa.Table:
-    """For each slice's pairs in a bucket: log10 probability, and how often the training texts hold the word."""
-    known = bucket.slice(0, 1).to_pylist()[0]
-    words, seen = from_planes(known["words"], 8, np.uint64), from_planes(known["seen"], 8, np.int64)
-    word, context = _places(known)
-    pairs, chance = (word << CONTEXT_BITS) | context, from_planes(known["chance"], 3, np.uint32)
-    rows = []
-    for x in _one_by_one(questions.to_batches()):
-        word, context = _places(x)
-        own = np.searchsorted(words, from_planes(x["words"], 8, np.uint64))[word]
-        at = np.searchsorted(pairs, (own << CONTEXT_BITS) | context)
-        rows.append({"slice": x["slice"], "bucket": x["bucket"], "chance": to_planes(chance[at], 3), "seen": to_planes(seen[own], 8)})
-    kinds = {"slice": pa.int64(), "bucket": pa.int32(), "chance": pa.binary(), "seen": pa.binary()}
-    return pa.Table.from_pylist(rows, pa.schema(kinds))  # a part may have no questions
+def _price(row: dict, past: list[Totals]) -> tuple[np.ndarray, np.ndarray]:
+    """Of each pair in a bucket: its log10 probability in steps below 0, and how often the training texts hold its word."""
+    word, context, count = _unpack(row)
+    chance = np.mean([x[2] for x in _sweeps(row["bucket"], word, context, count, past)][BURN_IN:], 0)
+    return np.round(-np.log10(chance) / LOG_STEP).astype(np.uint32), np.bincount(word, weights=count).astype(np.int64)[word]
+
+
+def _answers(row: dict, chance: np.ndarray, seen: np.ndarray) -> Iterator[dict]:
+    for question in row["questions"]:
+        at = np.cumsum(from_planes(question["pairs"], 4, np.int64))
+        yield {"slice": question["slice"], "bucket": row["bucket"], "chance": to_planes(chance[at], 3), "seen": to_planes(seen[at], 8)}
+
+
+def _answer_part(part: pa.Table, bucket: pa.Table) -> pa.Table:
+    """Answers to the questions of one part, which holds some of its bucket's pairs."""
+    answers = []
+    for row in _one_by_one(part.to_batches()):
+        known = bucket.slice(0, 1).to_pylist()[0]
+        (word, context), (all_words, all_contexts) = _places(row), _places(known)
+        own = np.searchsorted(from_planes(known["words"], 8, np.uint64), from_planes(row["words"], 8, np.uint64))[word]
+        at = np.searchsorted((all_words << CONTEXT_BITS) | all_contexts, (own << CONTEXT_BITS) | context)
+        answers += _answers(row, from_planes(known["chance"], 3, np.uint32)[at], from_planes(known["seen"], 8, np.int64)[at])
+    return pa.Table.from_pylist(answers, _ANSWERS)  # no slice may have come to this part
 
 
 def score_texts(docs: DataFrame, learns: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -210,28 +228,31 @@ def score_texts(docs: DataFrame, learns: Column, doc_id: str = "doc_id", text: s
     kind = docs.schema[doc_id].dataType.simpleString()
     where = new_run_dir(spark, "scoring")
     keyed = docs.select(F.col(doc_id).alias("id"), F.coalesce(learns, F.lit(False)).alias("learns"), F.col(text).alias("text"))
-    keyed.mapInArrow(lambda batches: _pack(text_slices(batches, "text", SLICE_BYTES), n_buckets), _SLICE.format(id=kind)).write.parquet(join(where, "slices"))
+    keyed.mapInArrow(lambda batches: _pack(text_slices(batches, "text", SLICE_BYTES), n_buckets), _SLICE.format(id=kind)).write.parquet(join(where, "slices"), compression="zstd")
     slices = spark.read.parquet(join(where, "slices"))
     asked = slices.filter("bucket is not null")
     # one row for each bucket, so small enough to send to all tasks
     parts = F.broadcast(asked.groupBy("bucket").agg(F.ceil(F.sum("size") / PART_BYTES).cast("int").alias("parts")))
     asked = asked.join(parts, "bucket").withColumn("part", F.pmod(F.hash("slice"), "parts"))
-    packed = ["words", "word", "context"]
-    asked.select("bucket", "part", "parts", *packed, "count").groupBy("bucket", "part").applyInArrow(_merge, _BUCKET).write.parquet(join(where, "parts"))
+    pairs = ["bucket", "part", "parts", "words", "word", "context", "count"]
+    asked.select("slice", *pairs).groupBy("bucket", "part").applyInArrow(_merge, _BUCKET).write.parquet(join(where, "parts"), compression="zstd")
     merged = spark.read.parquet(join(where, "parts"))
-    merged.filter("parts > 1").groupBy("bucket").applyInArrow(_merge, _BUCKET).write.parquet(join(where, "large"))
-    buckets = merged.filter("parts = 1").union(spark.read.parquet(join(where, "large")))
+    merged.filter("parts > 1").select(pairs).groupBy("bucket").applyInArrow(_merge, _BUCKET).write.parquet(join(where, "large"))
+    large = spark.read.parquet(join(where, "large"))
+    buckets = merged.filter("parts = 1").union(large)
     past: list[Totals] = []
     for _ in range(SWEEPS):
         past.append(_totals(buckets, past))
     total, sent = past[0], spark.sparkContext.broadcast(past)
 
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _one_by_one(batches):
+            yield pa.RecordBatch.from_pylist(list(_answers(row, *_price(row, sent.value))), _ANSWERS)
+
     def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _one_by_one(batches):
-            word, context, count = _unpack(row)
-            chance = np.mean([x[2] for x in _sweeps(row["bucket"], word, context, count, sent.value)][BURN_IN:], 0)
-            seen = np.bincount(word, weights=count).astype(np.int64)
-            found = row["bucket"], row["parts"], row["words"], row["word"], row["context"], to_planes(np.round(-np.log10(chance) / LOG_STEP).astype(np.uint32), 3), to_planes(seen, 8)
+            chance, seen = _price(row, sent.value)
+            found = *(row[x] for x in ("bucket", "parts", "words", "word", "context")), to_planes(chance, 3), to_planes(seen, 8)
             yield pa.RecordBatch.from_pydict(_rows("bucket parts words word context chance seen", [found], pa.int32(), pa.int32(), *[pa.binary()] * 5))
 
     def give_back(texts: pa.Table, answers: pa.Table) -> pa.Table:
@@ -244,10 +265,10 @@ def score_texts(docs: DataFrame, learns: Column, doc_id: str = "doc_id", text: s
         each = (seen > 0).astype(np.int64), np.log10((seen + 1) / (total.tokens + total.words + 1)), chance
         return pa.table([ids, sizes, *(pa.array(np.add.reduceat(x[use], first)) for x in each)], names=[doc_id, "n_tokens", "n_known", "base_score", "score"])
 
-    priced = buckets.mapInArrow(price, "bucket int, parts int, words binary, word binary, context binary, chance binary, seen binary")
-    priced = priced.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
-    questions = asked.select("slice", "bucket", "part", *packed)
-    answers = questions.groupBy("bucket", "part").cogroup(priced.groupBy("bucket", "part")).applyInArrow(_answer, "slice long, bucket int, chance binary, seen binary")
+    priced = large.mapInArrow(price, "bucket int, parts int, words binary, word binary, context binary, chance binary, seen binary")
+    priced = priced.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    in_parts = merged.filter("parts > 1").groupBy("bucket", "part").cogroup(priced.groupBy("bucket", "part")).applyInArrow(_answer_part, _ANSWER)
+    answers = merged.filter("parts = 1").mapInArrow(answer, _ANSWER).union(in_parts)
     texts = slices.filter("bucket is null").select("slice", "ids", "sizes", "tokens")
     out = texts.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(give_back, f"`{doc_id}` {kind}, n_tokens long, n_known long, base_score double, score double")
     return out.withColumn("train_tokens", F.lit(total.tokens).cast("long"))
