@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import threading
 
-from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowgate.operators.validate import ERROR_COLUMN
-from rowgate.sources.landing import materialize_landing, open_fs, read_csv_by_layout, source_folder
+from rowgate.sources.landing import materialize_landing, path_exists, read_csv_by_layout, source_folder
 from rowgate.sources.schema import schema_from_fields
 from rowgate.workspace import join, new_run_dir
 
@@ -37,11 +36,6 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(join(tables_dir, f"{name}.parquet"))
 
 
-def _exists(path: str) -> bool:
-    fs, local = open_fs(path)
-    return fs.get_file_info(local).type != FileType.NotFound
-
-
 _landing_lock = threading.Lock()
 _landing_roots: dict[tuple[str, str], str] = {}
 
@@ -62,7 +56,7 @@ def landing_root(spark: SparkSession, tables_dir: str) -> str:
         return existing
     key = (spark.sparkContext.applicationId, tables_dir)
     with _landing_lock:
-        if key in _landing_roots and not _exists(join(_landing_roots[key], "landing")):
+        if key in _landing_roots and not path_exists(join(_landing_roots[key], "landing")):
             del _landing_roots[key]
         if key not in _landing_roots:
             root = new_run_dir(spark, "landing")

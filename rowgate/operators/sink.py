@@ -12,10 +12,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, Observation
+from pyspark.sql import functions as F
 
 from rowgate.errors import ERROR_PROCESSING_SINK, ERROR_WRITING_PATH
 from rowgate.operators.route import route
+from rowgate.sources.landing import path_exists
 from rowgate.workspace import resolve
 
 DEFAULT_FORMAT = "JSON"
@@ -62,20 +64,27 @@ def write_to_paths(df: DataFrame, fmt: str, mode: str, paths: list[str], options
             writer.save(path)
 
 
-def write_sink(df: DataFrame, sink: dict, root: str | None = None) -> None:
-    """Route ``df`` by the sink's type and write it.
+def write_sink(df: DataFrame, sink: dict, root: str | None = None) -> int:
+    """Route ``df`` by the sink's type and write it; returns the rows written, once for all paths.
 
-    Any failure is raised as ``RuntimeError('Error processing sink ...')``.
+    Rows are counted as they are written, so no target is read again. Any failure is raised as ``RuntimeError('Error processing sink ...')``.
     """
     with _explained(f"{ERROR_PROCESSING_SINK} ({sink.get('type')} rows of {sink.get('input')} to {sink.get('paths')})"):
         fmt, mode = sink.get("format") or DEFAULT_FORMAT, sink.get("saveMode") or DEFAULT_MODE
-        write_to_paths(route(df, sink["type"]), fmt, mode, sink_paths(sink, root), sink.get("options"), sink.get("partitionBy"))
+        paths, counted = sink_paths(sink, root), Observation()
+        if mode.lower() == "ignore":  # a skipped write would be counted as one of no rows
+            paths = [path for path in paths if not path_exists(path)]
+        rows = route(df, sink["type"]).observe(counted, F.count(F.lit(1)).alias("rows"))
+        write_to_paths(rows, fmt, mode, paths, sink.get("options"), sink.get("partitionBy"))
+        return counted.get["rows"] if paths else 0
 
 
-def write_sinks(tables: dict[str, DataFrame], sinks: list[dict], root: str | None = None) -> None:
-    """Run sinks in order; the first failure stops the run and earlier writes stay."""
+def write_sinks(tables: dict[str, DataFrame], sinks: list[dict], root: str | None = None) -> list[int]:
+    """Run sinks in order and count each one's rows; the first failure stops the run and earlier writes stay."""
+    counts = []
     for sink in sinks:
         name = sink.get("input")
         if name not in tables:
             raise RuntimeError(f"{ERROR_PROCESSING_SINK}: there is no table {name!r}")
-        write_sink(tables[name], sink, root)
+        counts.append(write_sink(tables[name], sink, root))
+    return counts

@@ -97,14 +97,15 @@ class RunResult:
 def run_flow(spark: SparkSession, config: object, *, steps: dict[str, Step] | None = None,
              run_ts: dt.datetime | None = None, source_root: str | None = None,
              sink_root: str | None = None, persist: bool = True,
-             bound: dict[str, DataFrame] | None = None) -> RunResult:
+             bound: dict[str, DataFrame] | None = None, written: list[int] | None = None) -> RunResult:
     """Check, bind, transform and write a whole document.
 
     Sinks run in order and the first failure stops the run; earlier writes
     stay. A table feeding several sink writes is persisted (memory spilling
     to disk) so its source is scanned and parsed once, and released as soon
     as its last sink is written, so at most the tables still needed are
-    held; ``persist=False`` turns this off.
+    held; ``persist=False`` turns this off. The rows of each finished sink
+    are added to ``written``, which so tells how far a failed run came.
     """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     sink_root = sink_root if sink_root is not None else source_root
@@ -127,7 +128,9 @@ def run_flow(spark: SparkSession, config: object, *, steps: dict[str, Step] | No
                     tables[name] = tables[name].persist(StorageLevel.MEMORY_AND_DISK)
                     held[name] = tables[name]
         for sink in doc["sinks"]:
-            write_sinks(tables, [sink], sink_root)
+            counts = write_sinks(tables, [sink], sink_root)
+            if written is not None:
+                written += counts
             name = sink["input"]
             paths = sink["paths"]
             remaining[name] -= 1 if isinstance(paths, str) else len(paths)
