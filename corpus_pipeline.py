@@ -24,8 +24,11 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without any word to tell a language by; a missing language is filled in."""
-    labelled = label_languages(docs.select(COLUMNS), fit_language_model(docs))
+    """Drop texts without any word to tell a language by; a missing language is filled in if other texts are labelled."""
+    model = fit_language_model(docs)
+    if model is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}")).select(COLUMNS)
+    labelled = label_languages(docs.select(COLUMNS), model)
     return labelled.filter(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred")).select(COLUMNS)
 
 
