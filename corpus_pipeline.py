@@ -32,17 +32,29 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return labelled.filter(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred")).select(COLUMNS)
 
 
+def _with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a key for each row, as ids may be missing or repeat. They are stored, so keys stay when a task runs again."""
+    where = new_run_dir(spark, "rows")
+    docs.select(COLUMNS).withColumn("row_key", F.monotonically_increasing_id()).write.parquet(where)
+    return spark.read.parquet(where)
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near duplicates, only the document with the smallest id stays."""
-    others = near_duplicates(docs).filter("component_id <> doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(COLUMNS)
+    """Of near duplicates, only the row with the smallest id stays; rows without an id come last."""
+    rows = _with_row_keys(spark, docs)
+    groups = near_duplicates(rows, doc_id="row_key").select("row_key", "component_id")
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = rows.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(F.min_by("row_key", rank).alias("row_key"))
+    others = rows.select("row_key").join(first, "row_key", "left_anti")
+    return rows.join(others, "row_key", "left_anti").select(COLUMNS)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more are passages of benchmark items."""
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    found = find_contamination(docs, items).filter("contaminated").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(COLUMNS)
+    rows = _with_row_keys(spark, docs)
+    found = find_contamination(rows, items, doc_id="row_key").filter("contaminated").select("row_key")
+    return rows.join(found, "row_key", "left_anti").select(COLUMNS)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,3 +13,14 @@ def test_texts_stay_when_no_language_is_labelled(spark):
     docs = documents(spark, enumerate(["some words", "été", "слово 1", "12 - 34!", "", None]))
     kept = pipeline.keep_known_languages(spark, docs, "").collect()
     assert sorted((x.doc_id, x.lang) for x in kept) == [(0, None), (1, None), (2, None)]
+
+
+def test_rows_with_missing_or_repeated_ids_are_judged_for_themselves(spark, tmp):
+    passage, other, third = (" ".join(f"{x}{k}" for k in range(40)) for x in "abc")
+    docs = documents(spark, [(None, passage), (None, passage), (5, other), (5, other), (7, third), (7, passage), (None, None)])
+    kept = pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted((x.doc_id or 0, x.text or "") for x in kept) == [(0, ""), (5, other), (7, passage), (7, third)]
+
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp}/benchmark.parquet")
+    kept = pipeline.drop_benchmark_documents(spark, docs, tmp).collect()
+    assert sorted((x.doc_id or 0, x.text or "") for x in kept) == [(0, ""), (5, other), (5, other), (7, third)]
