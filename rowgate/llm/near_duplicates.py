@@ -5,8 +5,9 @@ A document's set holds its runs of ``width`` words. Two documents link if their
 
 1. A document that lacks a partner has many shingles that occur nowhere else. Half of all shingles, chosen by hash, are
    counted over the corpus, and documents with too few repeated ones are done.
-2. Equal sets are one set from here on. A set's shingles are put in order of rarity; linked sets share one of the first
-   few, so sets meet in blocks by these.
+2. Equal sets are one set from here on. A set's shingles are put in order of rarity; linked sets that share any share one
+   of the first few, so sets meet in blocks by these. The counted half is enough where linked sets share so many shingles
+   that some lie in it; small sets get blocks from the other half too.
 3. Near copies share many shingles, so their blocks hold almost the same sets. Blocks with the same centre, the set with
    the smallest hash, are merged.
 4. Within a block, some sets in turn are compared with all that lie in other components. Between the components that
@@ -30,6 +31,8 @@ from rowgate.workspace import new_run_dir
 WIDTH, THRESHOLD = 5, 0.75
 #: 64-bit parts of a set's token bitmap, sets in a leaf of a tree, and nodes below each node.
 BITMAP_WORDS, LEAF, FANOUT = 16, 16, 8
+#: Sets that share this many shingles share one of the counted half: the chance that they don't is that of equal hashes.
+SURE_SHARED = 64
 #: Sets of a block that are compared with the rest before trees are built.
 ROUNDS = 12
 #: Sets that one task holds of a block; larger blocks are dealt out as pairs of such parts.
@@ -97,11 +100,12 @@ def _id_filter(ids: DataFrame) -> np.ndarray:
     return bits
 
 
-def _sets(docs: DataFrame, width: int, wanted: np.ndarray, repeated: np.ndarray) -> DataFrame:
-    """(id, n, tokens, half, again) of documents that ``wanted`` lets through.
+def _sets(docs: DataFrame, width: int, threshold: float, wanted: np.ndarray, repeated: np.ndarray) -> DataFrame:
+    """(id, n, tokens, halves, again) of documents that ``wanted`` lets through.
 
-    ``tokens`` holds packed ascending hashes, ``half`` the counted half of them; ``again`` marks ids that may have
-    several rows. Texts stay in the tasks that read them.
+    ``tokens`` holds packed ascending hashes, ``halves`` the counted half of them and, for sets that may share fewer than
+    ``SURE_SHARED`` with a linked one, the other half; ``again`` marks ids that may have several rows. Texts stay in the
+    tasks that read them.
     """
     sent = docs.sparkSession.sparkContext.broadcast((wanted, repeated))
 
@@ -114,19 +118,23 @@ def _sets(docs: DataFrame, width: int, wanted: np.ndarray, repeated: np.ndarray)
             found, first = shingle_sets(part["text"], width)
             half = (mix(found) & np.uint64(1)) == 0
             sets = [found[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]
-            halves = [x[half[a:b]].view(np.int64) for x, a, b in zip(sets, first[:-1], first[1:], strict=True)]
+            halves = []
+            for x, a, b in zip(sets, first[:-1], first[1:], strict=True):
+                sides = (half[a:b], ~half[a:b]) if len(x) * threshold < SURE_SHARED else (half[a:b],)
+                halves.append([x[side].view(np.int64) for side in sides])
             again = pa.array(held(sent.value[1], part["slot"].to_numpy()))
-            columns = [part["id"], pa.array(np.diff(first)), pa.array([x.tobytes() for x in sets], pa.binary()), pa.array(halves, pa.list_(pa.int64())), again]
-            yield pa.record_batch(columns, names=["id", "n", "tokens", "half", "again"])
+            columns = [part["id"], pa.array(np.diff(first)), pa.array([x.tobytes() for x in sets], pa.binary()), pa.array(halves, pa.list_(pa.list_(pa.int64()))), again]
+            yield pa.record_batch(columns, names=["id", "n", "tokens", "halves", "again"])
 
-    return docs.select("id", "text", _slot("id").alias("slot")).mapInArrow(build, "id long, n long, tokens binary, half array<long>, again boolean")
+    return docs.select("id", "text", _slot("id").alias("slot")).mapInArrow(build, "id long, n long, tokens binary, halves array<array<long>>, again boolean")
 
 
 def _blocks(sets: DataFrame, threshold: float) -> DataFrame:
-    """(token, id): each set's rarest shingles of the counted half, as many as a linked set can lack and one more."""
-    tokens = sets.select("id", (_may_lack(F.col("n"), threshold) + 1).alias("prefix"), F.size("half").alias("n_half"), F.explode("half").alias("token"))
+    """(token, id): the rarest shingles of each half of a set, as many as a linked set can lack and one more."""
+    halves = sets.select("id", (_may_lack(F.col("n"), threshold) + 1).alias("prefix"), F.posexplode("halves").alias("side", "half"))
+    tokens = halves.select("id", "side", "prefix", F.size("half").alias("n_half"), F.explode("half").alias("token"))
     counted = tokens.withColumn("held", F.count("*").over(Window.partitionBy("token"))).filter("held > 1")
-    mine = Window.partitionBy("id")
+    mine = Window.partitionBy("id", "side")
     ranked = counted.withColumns({"alone": F.col("n_half") - F.count("*").over(mine), "rank": F.row_number().over(mine.orderBy("held", "token"))})
     return ranked.filter(F.col("alone") + F.col("rank") <= F.col("prefix")).select("token", "id")
 
@@ -302,7 +310,7 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, threshold: float = THRE
     copies = stored(suspects.join(same, ["digest", "n_shingles"]).select("id", F.col("first")), "copies").distinct()
     firsts = copies.filter("id = first").select("id").distinct()
     repeated = suspects.groupBy("id").count().filter("count > 1")
-    found = stored(_sets(keyed.filter("id is not null"), width, _id_filter(firsts), _id_filter(repeated)), "sets")
+    found = stored(_sets(keyed.filter("id is not null"), width, threshold, _id_filter(firsts), _id_filter(repeated)), "sets")
     sets = found.filter("not again").unionByName(found.filter("again").dropDuplicates(["id", "tokens"]))
 
     blocks = stored(_blocks(sets, threshold).join(firsts, "id", "left_semi"), "blocks")

@@ -69,6 +69,15 @@ def test_near_duplicates_equal_all_pairs(docs, empty, monkeypatch, part_size):
         assert joins.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_link_short_near_copies(spark):
+    texts = [sentence(1000 * n + k, n) for k in range(100) for n in (7, 8)]
+    texts += [f"{x} more" for x in texts]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = [shingles(x) for x in texts]
+    assert all(4 * len(sets[k] & sets[k + 200]) >= 3 * len(sets[k] | sets[k + 200]) for k in range(200))
+    assert {x.doc_id: x.component_id for x in joins.near_duplicates(rows).collect()} == {k: k % 200 for k in range(400)}
+
+
 def test_signature_tree_keeps_every_similar_pair():
     random = np.random.default_rng(3)
     tokens = [np.unique(random.integers(0, 1 << 60, 60, dtype=np.uint64)) for _ in range(40)]
