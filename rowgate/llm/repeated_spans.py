@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowgate.llm.repeats import mark_repeated
-from rowgate.llm.words import split_words, text_slices
+from rowgate.llm.words import mix, split_words, text_slices, word_runs
 
 WINDOW = 35
 
@@ -30,7 +30,8 @@ def repeated_paths(docs: DataFrame, window: int = WINDOW, doc_id: str = "doc_id"
     def edges(part: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
         words = split_words(part["text"], fold=False)
         found, at = words.grams(window)
-        return part.select(["doc_key", "text_key"]), found, np.searchsorted(at, words.first)
+        second = word_runs(mix(words.hashes), words.first, window)[0]
+        return part.select(["doc_key", "text_key"]), found, np.searchsorted(at, words.first), second
 
     def compact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 
 from rowgate.llm.words import mix, text_slices
 
-#: Gives a slice's rows to keep, the values of all its texts, and where each text's values start.
-SliceValues = Callable[[pa.RecordBatch], tuple[pa.RecordBatch, np.ndarray, np.ndarray]]
+#: Gives a slice's rows to keep, the values of all its texts, and where each text's values start; then, if the values are
+#: hashes, maybe an independent second hash for each, by which they are dealt to buckets.
+SliceValues = Callable[[pa.RecordBatch], tuple[pa.RecordBatch | np.ndarray, ...]]
 
 _PACKED = "slice long, bucket int, hashes binary, places binary, known binary, rows binary"
 
@@ -46,12 +47,12 @@ def _from_bytes(data: bytes) -> pa.Table:
     return pa.ipc.open_stream(data).read_all()
 
 
-def mark_repeated(docs: DataFrame, values: SliceValues, kept: str, text: str = "text", hash_bytes: int = 6) -> DataFrame:
+def mark_repeated(docs: DataFrame, values: SliceValues, kept: str, text: str = "text", hash_bytes: int = 8) -> DataFrame:
     """The rows that ``values`` keeps of each slice, with the indices of their repeated values.
 
     ``kept`` is their schema as DDL text. The added column ``repeated`` holds little-endian 32-bit indices into the
-    text's own values. Two values count as equal if their bucket and their ``hash_bytes`` lowest bytes are; with 6
-    bytes and the buckets of a large shuffle that is more than 56 bits.
+    text's own values. Two values count as equal if their bucket and their ``hash_bytes`` lowest bytes are. Fewer than 8
+    bytes are for callers to whom a value wrongly marked does no harm.
     """
     spark = docs.sparkSession
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -59,7 +60,8 @@ def mark_repeated(docs: DataFrame, values: SliceValues, kept: str, text: str = "
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId() << 32
         for number, part in enumerate(text_slices(batches, text)):
-            rows, found, first = values(part)
+            rows, found, first, *second = values(part)
+            deal = second[0] if second else mix(found)
             order = np.argsort(found, kind="stable")
             ordered = found[order]
             new = np.ones(len(found), bool)
@@ -67,14 +69,15 @@ def mark_repeated(docs: DataFrame, values: SliceValues, kept: str, text: str = "
             group = np.flatnonzero(new)
             size = np.diff(np.append(group, len(found)))
             once = group[size == 1]
-            known = ordered[group[size > 1]]
+            several = order[group[size > 1]]
+            known = found[several]
             mask = np.ones(len(found), bool)
             mask[order[once]] = False
             here = np.flatnonzero(mask).astype(np.uint32)  # places of what repeats in the slice
             places = np.sort(order[once])
             single = found[places]
             out = []
-            by, known_by = (mix(x) % np.uint64(buckets) for x in (single, known))
+            by, known_by = (deal[x] % np.uint64(buckets) for x in (places, several))
             to, known_to = np.argsort(by, kind="stable"), np.argsort(known_by, kind="stable")
             cuts, known_cuts = (np.searchsorted(x[y], np.arange(buckets + 1)) for x, y in ((by, to), (known_by, known_to)))
             for b in range(buckets):

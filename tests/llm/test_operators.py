@@ -18,6 +18,7 @@ from rowgate.llm.packing import pack
 from rowgate.llm.personal_data import find_personal_data, redact
 from rowgate.llm.preferences import preference_examples
 from rowgate.llm.repeated_spans import remove_repeated_spans
+from rowgate.llm.repeats import mark_repeated
 from rowgate.llm.tokens import count_tokens
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -115,6 +116,16 @@ def test_repeated_spans_equal_a_count_of_all_windows(docs, empty):
     assert remove_repeated_spans(empty).count() == 0
 
 
+def test_values_repeat_only_if_all_their_bits_are_equal(spark):
+    def values(part):
+        high = np.array([int(x) for x in part["text"].to_pylist()], np.uint64)
+        return part.select(["id"]), (high << np.uint64(48)) | np.uint64(12345), np.arange(part.num_rows + 1)
+
+    rows = [(k, str(k % 190)) for k in range(200)]
+    marked = mark_repeated(spark.createDataFrame(rows, "id long, text string").repartition(3), values, "id long").collect()
+    assert {x.id for x in marked if x.repeated} == {*range(10), *range(190, 200)} and len(marked) == 200
+
+
 def test_contamination_marks_windows_and_short_items(spark, docs, empty):
     passage = " ".join(BASE.split()[20:40])
     items = spark.createDataFrame([(7, passage), (8, "One, two!"), (9, None), (10, ""), (None, passage), (7, passage)], "item_id long, text string")
