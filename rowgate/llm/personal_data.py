@@ -1,9 +1,10 @@
 """Find and redact personal data: e-mail and IP addresses, payment cards and phone numbers.
 
 Strict patterns with checks find spans that are certain. Loose generators propose more: addresses that are spelt out or
-broken up, and any longer group of digits; their spans may overlap. Boosted trees judge a proposal by its format and
-context. They learn from the corpus itself which proposals look like certain spans, on half of the texts; on the other
-half a threshold is set for which nine of ten chosen proposals are right. Certain spans are always kept.
+broken up, and any longer group of digits; their spans may overlap. Boosted trees judge the proposals that lie beside all
+certain spans by format and context. The corpus itself tells which of them are right: those that write, in another form,
+an address or number that is a certain span elsewhere. The trees learn from half of the texts; on the other half each kind
+gets a threshold for which nine of ten chosen proposals are right, or none is chosen. Certain spans are always kept.
 
 Everything runs as column expressions. The trees are fitted on counts of feature combinations, of which there is a fixed
 number at most.
@@ -109,9 +110,10 @@ def _proposals(text: Column) -> Column:
             F.when(before.rlike(_WORDS), 1).otherwise(0),
             F.when(before.rlike("[=:#/_$-] ?\"?$"), 1).otherwise(0),
             F.when(after.rlike("[\\w/%€$-]"), 1).otherwise(0),
+            F.when(F.contains(value, F.lit(". ")), 1).otherwise(0),
         ]
         named = F.when(F.lit(kind) == 0, "email").when(features[4] == 2, "ip").when(n >= 13, "card").otherwise("phone")
-        return F.struct(span["start"].alias("start"), span["end"].alias("end"), named.alias("kind"), *(x.cast("int").alias(f"f{k}") for k, x in enumerate(features)))
+        return F.struct(span["start"].alias("start"), span["end"].alias("end"), named.alias("kind"), value.alias("value"), *(x.cast("int").alias(f"f{k}") for k, x in enumerate(features)))
 
     needs = {"email": text.rlike("@|[\\[( ]at[\\]) ]"), "number": text.rlike("[0-9][ ().-]{0,2}[0-9]")}
     none = F.array().cast("array<struct<start:int,end:int,value:string>>")
@@ -119,7 +121,7 @@ def _proposals(text: Column) -> Column:
     return F.concat(*parts)
 
 
-FEATURES = [f"f{k}" for k in range(8)]
+FEATURES = [f"f{k}" for k in range(9)]
 
 
 def _overlaps(span: Column, others: Column) -> Column:
@@ -136,21 +138,42 @@ def _with_spans(docs: DataFrame, text: str) -> DataFrame:
     return docs.withColumn("certain spans", F.concat(*tagged)).withColumn("proposed spans", _proposals(F.coalesce(F.col(text), F.lit(""))))
 
 
-def fit_span_model(docs: DataFrame, text: str = "text") -> tuple[list[Tree], float]:
-    """Trees that tell proposals at certain spans from others, and the least log odds to choose a proposal."""
-    spans = _with_spans(docs.select(text), text).select((F.xxhash64(text) % 2 == 0).alias("fits"), "certain spans", F.explode("proposed spans").alias("span"))
-    right = _overlaps(F.col("span"), F.col("certain spans")).cast("int")
-    counts = spans.select("fits", *(F.col(f"span.{x}") for x in FEATURES), right.alias("right")).groupBy("fits", *FEATURES).agg(F.sum("right"), F.sum(1 - F.col("right"))).toPandas().to_numpy()
-    if not len(counts):
-        return [], float("inf")
-    rows, right, wrong, fits = counts[:, 1:-2].astype(int), counts[:, -2].astype(float), counts[:, -1].astype(float), counts[:, 0].astype(bool)
+def _value_key(kind: Column, value: Column) -> Column:
+    """Equal for the ways to write one address or number; phone numbers may lack their country code."""
+    at = F.regexp_replace(F.lower(value), r" ?(?:@|[\[(]at[\])]| at ) ?", "@")
+    address = F.regexp_replace(at, r" ?(?:\.|[\[(]dot[\])]| dot ) ?", ".")
+    digits = _digits(value)
+    return F.xxhash64(kind, F.when(kind == "email", address).when(kind == "phone", F.right(digits, F.lit(9))).when(kind == "card", digits).otherwise(value))
+
+
+def _least_odds(odds: np.ndarray, right: np.ndarray, wrong: np.ndarray) -> float:
+    """The least log odds at which, and from which on, enough spans are right; one more counts as wrong, so a few prove nothing."""
+    levels, at = np.unique(-odds, return_inverse=True)
+    hits, every = np.bincount(at, right, len(levels)), np.bincount(at, right + wrong, len(levels))
+    good = np.flatnonzero((hits >= PRECISION * (every + 1)) & (np.cumsum(hits) >= PRECISION * (np.cumsum(every) + 1)))
+    return float(-levels[good[-1]]) - 1e-9 if len(good) else float("inf")
+
+
+def fit_span_model(docs: DataFrame, text: str = "text") -> tuple[list[Tree], dict[str, float]]:
+    """Trees that judge proposals beside certain spans, and for each kind that can be told the least log odds to choose one."""
+    free = F.filter("proposed spans", lambda x: ~_overlaps(x, F.col("certain spans")))
+    spans = _with_spans(docs.select(text), text).select((F.xxhash64(text) % 2 == 0).alias("fits"), F.explode(free).alias("span"))
+    groups = ["fits", "kind", *FEATURES]
+    found = spans.select("fits", "span.*").withColumn("key", _value_key(F.col("kind"), F.col("value"))).groupBy("key", *groups).count()
+    certain = certain_spans(F.col(text))
+    key = lambda kind, x: _value_key(F.lit(kind), x["value"])
+    keys = F.concat(*(F.transform(certain[k], partial(key, k)) for k in KINDS))
+    known = docs.select(F.explode(keys).alias("key")).distinct().withColumn("known", F.lit(1))
+    right = F.col("count") * F.coalesce("known", F.lit(0))
+    counts = found.join(known, "key", "left").groupBy(groups).agg(F.sum(right).alias("right"), F.sum(F.col("count") - right).alias("wrong")).toPandas()
+    if not counts["right"].sum():
+        return [], {}
+    rows, fits, kinds = counts[FEATURES].to_numpy().astype(int), counts["fits"].to_numpy().astype(bool), counts["kind"].to_numpy()
+    right, wrong = (counts[x].to_numpy().astype(float) for x in ("right", "wrong"))
     trees = fit_trees(rows[fits], right[fits], wrong[fits])
-    odds = log_odds(trees, rows[~fits])
-    order = np.argsort(-odds, kind="stable")
-    share = np.cumsum(right[~fits][order]) / np.maximum(1, np.cumsum((right + wrong)[~fits][order]))
-    last = np.append(np.diff(odds[order]) < 0, True) if len(order) else np.zeros(0, bool)
-    good = np.flatnonzero(last & (share >= PRECISION))
-    return trees, float(odds[order][good[-1]]) - 1e-9 if len(good) else float("inf")
+    odds = log_odds(trees, rows)
+    least = {k: _least_odds(*(x[~fits & (kinds == k)] for x in (odds, right, wrong))) for k in KINDS}
+    return trees, {k: x for k, x in least.items() if x < float("inf")}
 
 
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -162,7 +185,9 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     trees, least = fit_span_model(docs, text)
     odds = lambda x: log_odds_column(trees, [x[name] for name in FEATURES])
-    chosen = F.filter("proposed spans", lambda x: ~_overlaps(x, F.col("certain spans")) & (odds(x) >= least))
+    limits = F.create_map(*(F.lit(x) for pair in least.items() for x in pair))
+    good = lambda x: F.coalesce(odds(x) >= limits[x["kind"]], F.lit(False)) if least else F.lit(False)
+    chosen = F.filter("proposed spans", lambda x: ~_overlaps(x, F.col("certain spans")) & good(x))
     added = F.transform(chosen, lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
     rank = {k: n for n, k in enumerate(KINDS)}
     order = F.create_map(*(F.lit(x) for pair in rank.items() for x in pair))

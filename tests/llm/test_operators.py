@@ -146,6 +146,17 @@ def test_personal_data_keeps_certain_spans_and_redacts(spark):
     assert found[4] == ([], None) and found[5] == ([], "") and found[6][0] == []
 
 
+def test_personal_data_adds_spelt_out_addresses_but_no_prose(spark):
+    # addresses made up for the test
+    certain = [f"mail user{k}@mail.example.com now" for k in range(300)]
+    prose = [f"{k} came from at and. Of course" for k in range(20)]
+    spelt = [f"write to user{k} at mail dot example dot com today" for k in range(5, 305)]
+    for texts, added in ((certain + prose, 0), (certain + prose + spelt, 300)):
+        rows = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+        assert not any(x.spans for x in rows if "came from" in x.text)
+        assert sum(len(x.spans) - len(x.certain) for x in rows) == added
+
+
 @pytest.mark.parametrize("part_bytes", [scoring.PART_BYTES, 100])
 def test_scores_beat_single_words_and_match_their_counts(docs, empty, monkeypatch, part_bytes):
     monkeypatch.setattr(scoring, "PART_BYTES", part_bytes)
