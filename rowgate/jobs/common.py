@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowgate.operators.validate import ERROR_COLUMN
-from rowgate.sources.landing import materialize_landing, path_exists, read_csv_by_layout, source_folder
+from rowgate.sources.landing import materialize_landing, read_csv_by_layout, source_folder
 from rowgate.sources.schema import schema_from_fields
-from rowgate.workspace import join, new_run_dir
+from rowgate.workspace import join, new_run_dir, path_exists
 
 # The person record every landing source declares.
 PERSON_FIELDS = [
@@ -56,7 +56,7 @@ def landing_root(spark: SparkSession, tables_dir: str) -> str:
         return existing
     key = (spark.sparkContext.applicationId, tables_dir)
     with _landing_lock:
-        if key in _landing_roots and not path_exists(join(_landing_roots[key], "landing")):
+        if key in _landing_roots and not path_exists(spark, join(_landing_roots[key], "landing")):
             del _landing_roots[key]
         if key not in _landing_roots:
             root = new_run_dir(spark, "landing")

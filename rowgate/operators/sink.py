@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from rowgate.errors import ERROR_PROCESSING_SINK, ERROR_WRITING_PATH
 from rowgate.operators.route import route
-from rowgate.sources.landing import path_exists
-from rowgate.workspace import resolve
+from rowgate.workspace import path_exists, resolve
 
 DEFAULT_FORMAT = "JSON"
 DEFAULT_MODE = "OVERWRITE"
@@ -73,7 +72,7 @@ def write_sink(df: DataFrame, sink: dict, root: str | None = None) -> int:
         fmt, mode = sink.get("format") or DEFAULT_FORMAT, sink.get("saveMode") or DEFAULT_MODE
         paths, counted = sink_paths(sink, root), Observation()
         if mode.lower() == "ignore":  # a skipped write would be counted as one of no rows
-            paths = [path for path in paths if not path_exists(path)]
+            paths = [path for path in paths if not path_exists(df.sparkSession, path)]
         rows = route(df, sink["type"]).observe(counted, F.count(F.lit(1)).alias("rows"))
         write_to_paths(rows, fmt, mode, paths, sink.get("options"), sink.get("partitionBy"))
         return counted.get["rows"] if paths else 0

@@ -51,11 +51,6 @@ def open_fs(path: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(path)
 
 
-def path_exists(path: str) -> bool:
-    fs, local = open_fs(path)
-    return fs.get_file_info(local).type != pafs.FileType.NotFound
-
-
 def _attempt_id() -> int:
     context = TaskContext.get()
     return context.taskAttemptId() if context is not None else 0

@@ -14,12 +14,10 @@ columns a later step uses. The default ``PERMISSIVE`` mode uses Spark's JSON
 scan, which keeps a nested value's text exactly as written. Inferred JSON
 schemas treat keys as case-sensitive, as JSON does (``Name`` is not ``name``).
 
-Caveat of the JSON scan in ``PERMISSIVE`` mode: a filter placed directly on
-a source column is pushed into the parser and judged on the values read
-before a line turned out malformed, so such a line can be dropped instead of
-becoming an all-NULL row. The engine's own routing filters on the rendered
-``validation_errors`` text, which never reaches the scan; filter raw JSON
-columns only after validation.
+Binding a JSON source turns ``spark.sql.json.filterPushdown.enabled`` off for
+the whole session. Pushed into the parser, a filter would be judged on the
+values read before a line turned out malformed, and such a line would be
+dropped instead of becoming an all-NULL row.
 """
 
 from __future__ import annotations
@@ -109,9 +107,13 @@ def _inferred_json(spark: SparkSession, paths: list[str], opts: dict[str, str],
     Inference runs in a child session that resolves names case-sensitively.
     When no two inferred names differ only in case, the table is read in the
     caller's session with that schema; otherwise it stays in the child
-    session, the only place such a table can exist.
+    session, the only place such a table can exist. The child session has the
+    caller's settings, such as the time zone.
     """
     exact = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            exact.conf.set(name, value)
     exact.conf.set("spark.sql.caseSensitive", "true")
     inferred = exact.read.format("json").options(**opts).load(paths)
     lowered = [n.lower() for n in inferred.columns]
@@ -148,11 +150,11 @@ def read_source(spark: SparkSession, source: dict, root: str | None = None,
             df = _json_lines(spark, paths, schema, opts, mode, file_path_column)
             df.schema  # resolve now, so a missing path fails here
             return df
-        if schema is None and fmt.lower() == "json" and not _case_sensitive(spark):
-            return _inferred_json(spark, paths, opts, file_path_column)
         if fmt.lower() == "json":
             # the parser would judge a malformed line by the values before its fault and lose it
             spark.conf.set("spark.sql.json.filterPushdown.enabled", "false")
+        if schema is None and fmt.lower() == "json" and not _case_sensitive(spark):
+            return _inferred_json(spark, paths, opts, file_path_column)
         reader = spark.read.format(fmt).options(**opts)
         if schema is not None:
             reader = reader.schema(schema)

@@ -82,9 +82,9 @@ def start_ingest_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     streams = [reader.load(path) for path in ([paths] if isinstance(paths, str) else paths)]
+    if with_source_name:  # a union no longer knows its files
+        streams = [one.withColumn("source_name", landing_source(F.col("_metadata.file_path"))) for one in streams]
     stream = reduce(DataFrame.unionAll, streams)
-    if with_source_name:
-        stream = stream.withColumn("source_name", landing_source(F.col("_metadata.file_path")))
 
     write_batch = batch_writer(validations, fields, ok_path, ko_path, ok_format, ko_format)
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)

@@ -77,3 +77,9 @@ def local_path(path: str) -> str | None:
     if path.startswith("file:") or not _SCHEME.match(path):
         return normalize(path)
     return None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any file system that the session can write to."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
