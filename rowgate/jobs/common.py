@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import threading
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowgate.operators.validate import ERROR_COLUMN
-from rowgate.sources.landing import materialize_landing, read_csv_by_layout, source_folder
+from rowgate.sources.landing import landing_source, materialize_landing, read_csv_by_layout, source_folder
+from rowgate.sources.reader import read_source
 from rowgate.sources.schema import schema_from_fields
 from rowgate.workspace import join, new_run_dir, path_exists
 
@@ -94,6 +95,36 @@ def agency_table(spark: SparkSession, tables_dir: str, root: str, header: bool |
     )
 
 
+def person_rows(spark: SparkSession, tables_dir: str, files: DataFrame | None = None, whole_folders: bool = True) -> DataFrame:
+    """Person rows of the three landing sources: source_name, file_path, name, age, office.
+
+    ``files`` (rows of ``landing_files``) limits what is read; set
+    ``whole_folders`` to False if it lacks some files of a folder. The JSON
+    sources are one scan over all their folders (the source is taken from each
+    file's path); the CSV source is one scan per file layout.
+    """
+    root = landing_root(spark, tables_dir)
+    both = json_source("hq_people")
+    both["paths"] = [f"landing/{s}/" for s in JSON_SOURCES]
+    if files is not None:
+        path = F.regexp_extract("file_name", "^(.*)/", 1) if whole_folders else F.col("file_name")
+        wanted = files.filter(F.col("source_name").isin(*JSON_SOURCES)).select(path.alias("path")).distinct()
+        both["paths"] = [row.path for row in wanted.toLocalIterator()]
+    csv_rows = read_csv_by_layout(spark, table(spark, tables_dir, "landing_files") if files is None else files, root, "agency_people",
+                                  PERSON_SCHEMA, with_file_path=True, whole_folders=whole_folders)
+    cols = ["file_path", *PERSON_COLUMNS]
+    tagged = csv_rows.select(F.lit("agency_people").alias("source_name"), *cols)
+    if not both["paths"]:
+        return tagged
+    json_rows = read_source(spark, both, root, "file_path")
+    return json_rows.select(landing_source(F.col("file_path")).alias("source_name"), *cols).unionByName(tagged)
+
+
+def utc_day(ts_col: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts_col) / F.lit(86400)).cast("int"))
+
+
 def standard_steps(source: str, rules: list[dict] | None = None) -> list[dict]:
     return [
         {"name": "validation", "type": "validate_fields", "input": source,
@@ -169,6 +200,7 @@ __all__ = [
     "json_source",
     "landing_root",
     "ok_ko_sinks",
+    "person_rows",
     "routed_rows",
     "rules_by_source",
     "rules_for",
@@ -176,4 +208,5 @@ __all__ = [
     "source_folder",
     "standard_steps",
     "table",
+    "utc_day",
 ]

@@ -5,6 +5,10 @@ format defaults to JSON Lines and the save mode to **overwrite**; both go
 straight to Spark, in any case. CSV is always written with a header line.
 Each path gets a full copy. Writes never repartition or coalesce: every task
 writes its own part file, so a write scales with the cluster.
+
+Besides Spark's own save modes, ``overwrite_folders`` replaces only those
+``partitionBy`` folders that the rows belong to. All others keep their files,
+also a folder whose rows are all gone.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ from rowgate.workspace import path_exists, resolve
 
 DEFAULT_FORMAT = "JSON"
 DEFAULT_MODE = "OVERWRITE"
+OVERWRITE_FOLDERS = "overwrite_folders"
 
 
 def sink_paths(sink: dict, root: str | None = None) -> list[str]:
@@ -49,6 +54,10 @@ def prepare_writer(df: DataFrame, fmt: str, mode: str, options: dict | None = No
     """
     defaults = {"header": True} if fmt.lower() == "csv" else {}
     columns = partition_by or []
+    if mode.lower() == OVERWRITE_FOLDERS:
+        if not columns:
+            raise ValueError(f"save mode {OVERWRITE_FOLDERS} needs partitionBy")
+        mode, defaults = "overwrite", {**defaults, "partitionOverwriteMode": "dynamic"}
     rows = df.hint("rebalance", *columns) if columns else df
     # Spark turns booleans into the words that its readers and writers know
     return rows.write.format(fmt).mode(mode.lower()).options(**defaults).options(**(options or {})).partitionBy(*columns)

@@ -165,7 +165,7 @@ def _check_sinks(doc: dict, sources: list[dict], step_names: list[str],
         if paths is None:
             raise ConfigError(ERROR_PROCESSING_SINK, f"{label}: no paths")
         mode = sink.get("saveMode") or "OVERWRITE"
-        if isinstance(mode, str) and mode.lower() == "overwrite":
+        if isinstance(mode, str) and mode.lower().startswith("overwrite"):
             for p in paths:
                 target = normalize(resolve(sink_root, p))
                 if any(_inside(target, sp) for sp in source_paths):
@@ -176,7 +176,7 @@ def check_overwrites(doc: dict, source_root: str | None, sink_root: str | None)
     """Refuse to overwrite a folder that is, holds or lies in the path of a source: the write would delete the input."""
     sources = [_protected(normalize(resolve(source_root, p))) for s in doc["sources"] for p in _paths(s["paths"])]
     for sink in doc["sinks"]:
-        if str(sink.get("saveMode") or "OVERWRITE").lower() == "overwrite":
+        if str(sink.get("saveMode") or "OVERWRITE").lower().startswith("overwrite"):
             for p in _paths(sink["paths"]):
                 target = normalize(resolve(sink_root, p))
                 if any(_inside(target, s) or _inside(s, target) for s in sources):

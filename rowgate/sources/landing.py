@@ -191,20 +191,22 @@ def source_folder(root: str, source_name: str) -> str:
 CSV_QUOTING = {"quote": '"', "escape": '"'}
 
 
-def csv_layouts(files: DataFrame, source_name: str) -> list[tuple[str, bool, list[str]]]:
-    """``(separator, header, [file_name, ...])`` for each CSV layout of a source.
+def csv_layouts(files: DataFrame, source_name: str, whole_folders: bool = True) -> list[tuple[str, bool, list[str]]]:
+    """``(separator, header, [path, ...])`` for each CSV layout of a source; one reader call can take a layout.
 
-    Files of one source may use different separators and header settings; a
-    layout groups the files one reader call can take. There are only a few
-    layouts, so this returns one small row per layout to the driver.
+    A folder whose files share a layout is one path, however many they are. Only
+    where layouts are mixed, or ``files`` doesn't hold ``whole_folders``, are files
+    named one by one, as Spark's own file listing does.
     """
-    grouped = (
-        files.filter((F.col("source_name") == source_name) & (F.upper("format") == "CSV"))
-        .groupBy("csv_sep", "csv_header")
-        .agg(F.sort_array(F.collect_list("file_name")).alias("names"))
-        .orderBy("csv_sep", "csv_header")
-    )
-    return [(r["csv_sep"] or ",", bool(r["csv_header"]), list(r["names"])) for r in grouped.collect()]
+    layout = F.struct(F.coalesce("csv_sep", F.lit(",")).alias("sep"), F.coalesce("csv_header", F.lit(False)).alias("header"))
+    mine = files.filter((F.col("source_name") == source_name) & (F.upper("format") == "CSV")).select(
+        "file_name", F.regexp_extract("file_name", "^(.*)/", 1).alias("folder"), layout.alias("layout"))
+    folders = mine.groupBy("folder").agg(F.min("layout").alias("least"), F.max("layout").alias("most"))
+    path = F.when((F.col("least") == F.col("most")) & whole_folders, F.col("folder")).otherwise(F.col("file_name"))
+    found: dict[tuple[str, bool], list[str]] = {}
+    for row in mine.join(folders, "folder").select("layout", path.alias("path")).distinct().toLocalIterator():
+        found.setdefault((row.layout.sep, row.layout.header), []).append(row.path)
+    return [(*key, sorted(found[key])) for key in sorted(found)]
 
 
 def _same_columns(parts: list[DataFrame], titles: list[str]) -> list[DataFrame]:
@@ -219,16 +221,17 @@ def _same_columns(parts: list[DataFrame], titles: list[str]) -> list[DataFrame]:
 
 def read_csv_by_layout(spark: SparkSession, files: DataFrame, root: str, source_name: str,
                        schema, header: bool | None = None, options: dict | None = None,
-                       with_file_path: bool = False) -> DataFrame:
+                       with_file_path: bool = False, whole_folders: bool = True) -> DataFrame:
     """Read every CSV file of a landing source, each with its own separator and header.
 
     One Spark read per layout, unioned. ``header`` forces the header setting
     for all files (``False`` reads header lines as data). ``schema`` binds
     columns by position; ``None`` lets each layout infer its own types. Files
-    without a header then take the names of those with one, by position.
+    without a header then take the names of those with one, by position. Set
+    ``whole_folders`` to False if ``files`` lacks some files of a folder.
     """
     parts, titles = [], []
-    for sep, has_header, names in csv_layouts(files, source_name):
+    for sep, has_header, names in csv_layouts(files, source_name, whole_folders):
         reader = spark.read.options(**CSV_QUOTING).option("sep", sep)
         reader = reader.option("header", str(has_header if header is None else header).lower())
         if options:
@@ -260,3 +263,8 @@ def landing_source(file_path_col):
 def landing_file_name(file_path_col):
     """The ``landing/<source>/ingest_date=<day>/<file>`` part of a file URI column."""
     return F.regexp_extract(file_path_col, r"(landing/[^/]+/ingest_date=[^/]+/[^/]+)$", 1)
+
+
+def ingest_day(file_path_col):
+    """The day in the ``ingest_date=<day>`` folder of a file URI column."""
+    return F.to_date(F.regexp_extract(file_path_col, r"/ingest_date=([0-9-]+)/", 1))

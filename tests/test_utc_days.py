@@ -34,7 +34,7 @@ def test_late_deliveries_use_utc_days_whatever_the_session_zone(spark, tmp):
 def test_arrival_day_helper_is_zone_independent(spark):
     from pyspark.sql import functions as F
 
-    from rowgate.jobs.ingest import utc_day
+    from rowgate.jobs.common import utc_day
 
     df = spark.createDataFrame([(dt.datetime(2026, 12, 31, 23, 30, tzinfo=UTC),),
                                 (dt.datetime(2027, 1, 1, 0, 30, tzinfo=UTC),)], "t timestamp")
