@@ -95,8 +95,19 @@ def agency_table(spark: SparkSession, tables_dir: str, root: str, header: bool |
     )
 
 
+#: Where a row stands in its file; only of use in the stage that reads it.
+POSITION = "position"
+
+
+def _with_position(rows: DataFrame) -> DataFrame:
+    # a file's splits may be read in any order, but each is read from start to end
+    return rows.withColumn(POSITION, F.struct(F.input_file_block_start().alias("split"), F.monotonically_increasing_id().alias("row")))
+
+
 def person_rows(spark: SparkSession, tables_dir: str, files: DataFrame | None = None, whole_folders: bool = True) -> DataFrame:
-    """Person rows of the three landing sources: source_name, file_path, name, age, office.
+    """Person rows of the three landing sources: source_name, file_path, position, name, age, office.
+
+    Within a file, ``position`` grows from line to line.
 
     ``files`` (rows of ``landing_files``) limits what is read; set
     ``whole_folders`` to False if it lacks some files of a folder. The JSON
@@ -112,11 +123,11 @@ def person_rows(spark: SparkSession, tables_dir: str, files: DataFrame | None =
         both["paths"] = [row.path for row in wanted.toLocalIterator()]
     csv_rows = read_csv_by_layout(spark, table(spark, tables_dir, "landing_files") if files is None else files, root, "agency_people",
                                   PERSON_SCHEMA, with_file_path=True, whole_folders=whole_folders)
-    cols = ["file_path", *PERSON_COLUMNS]
-    tagged = csv_rows.select(F.lit("agency_people").alias("source_name"), *cols)
+    cols = ["file_path", POSITION, *PERSON_COLUMNS]
+    tagged = _with_position(csv_rows).select(F.lit("agency_people").alias("source_name"), *cols)
     if not both["paths"]:
         return tagged
-    json_rows = read_source(spark, both, root, "file_path")
+    json_rows = _with_position(read_source(spark, both, root, "file_path"))
     return json_rows.select(landing_source(F.col("file_path")).alias("source_name"), *cols).unionByName(tagged)
 
 
