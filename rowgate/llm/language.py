@@ -13,14 +13,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowgate.llm.words import LETTERS, Words, split_words, text_slices
 
 UNKNOWN = "und"
-#: Labelled texts for each language that the model is fitted on, on average; they are drawn by a hash of their text.
+#: Different labelled texts of each language that the model is fitted on, at most.
 TEXTS_PER_LANGUAGE = 60
 FEATURES = 1 << 17
 AFFIXES = 4
@@ -120,17 +120,16 @@ def letter_words(texts: pa.Array | pa.ChunkedArray) -> Words:
 
 
 def _sample(labelled: DataFrame, label: str, text: str, texts_per_language: int) -> pa.Table:
-    """About so many texts of each language, drawn by a hash of the text."""
-    counts = {x[0]: x[1] for x in labelled.groupBy(label).count().collect()}
-    share = F.lit(0.0)
-    for name, n in counts.items():
-        share = F.when(F.col(label) == name, texts_per_language / n).otherwise(share)
-    draw = F.pmod(F.xxhash64(text, F.lit("draw")), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return labelled.filter(draw < share).select(F.col(text).alias("text"), F.col(label).alias("label")).toArrow()
+    """So many different texts of each language, or all if it has fewer: those with the smallest hashes."""
+    rows = labelled.filter(F.col(text).rlike(r"\p{L}")).select(F.col(label).alias("label"), F.xxhash64(text, F.lit("draw")).alias("draw"), F.col(text).alias("text"))
+    rank = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
+    drawn = rows.select("label", "draw").distinct().withColumn("rank", rank).filter(F.col("rank") <= texts_per_language).drop("rank")
+    # a few numbers for each language, so small enough to send to all tasks
+    return rows.join(F.broadcast(drawn), ["label", "draw"]).groupBy("label", "draw").agg(F.min("text").alias("text")).orderBy("draw", "label").toArrow()
 
 
 def fit_language_model(labelled: DataFrame, label: str = "lang", text: str = "text", texts_per_language: int = TEXTS_PER_LANGUAGE, passes: int = 3) -> LanguageModel | None:
-    """Fit the field on a bounded sample of texts with one label each; None if there are none.
+    """Fit the field on a bounded sample of different texts with one label each; None if none has a letter.
 
     Spans of 3 to 60 words of texts of all languages are joined to sequences that switch between them, so that the
     transitions learn what a switch costs.

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowgate.llm import near_duplicates as joins
-from rowgate.llm import scoring
+from rowgate.llm import language, scoring
 from rowgate.llm.decontamination import find_contamination
 from rowgate.llm.language import fit_language_model, label_languages
 from rowgate.llm.neighbours import nearest
@@ -185,6 +185,18 @@ def test_language_accuracy_on_held_out_texts(spark, small_tables):
     assert fit_language_model(docs.limit(0)) is None
 
 
+def test_language_is_learnt_from_repeated_texts(spark):
+    english, french = "the house is on the hill and the river runs below", "la maison est sur la colline et la rivière coule en bas"
+    few = spark.createDataFrame([(english, "en"), (french, "fr")] * 2000, "text string, lang string")
+    # one text fills half of the table; a language with numbers only can't be learnt
+    hot = spark.createDataFrame([(english, "en")] * 3000 + [(f"{french} {k}", "fr") for k in range(3000)] + [("12", "xx")], "text string, lang string")
+    for table in (few, hot):
+        sample = language._sample(table, "lang", "text", 60)
+        assert 2 <= sample.num_rows <= 120 and len(set(sample["text"].to_pylist())) == sample.num_rows
+        got = label_languages(table, fit_language_model(table)).filter("lang != 'xx'").select("lang", "lang_pred").distinct().collect()
+        assert {tuple(x) for x in got} == {("en", "en"), ("fr", "fr")}
+
+
 def test_neighbours_recall_and_odd_vectors(spark):
     random = np.random.default_rng(5)
     vectors = random.normal(size=(3000, 8)).astype(np.float32) * random.uniform(0.5, 2, (3000, 1)).astype(np.float32)
