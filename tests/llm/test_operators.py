@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowgate.llm import near_duplicates as joins
-from rowgate.llm import language, scoring
+from rowgate.llm import language, neighbours, scoring
 from rowgate.llm.decontamination import find_contamination
 from rowgate.llm.language import fit_language_model, label_languages
 from rowgate.llm.neighbours import nearest
@@ -215,6 +215,32 @@ def test_neighbours_recall_and_odd_vectors(spark):
     assert nearest(table.limit(0), table, k=10).count() == 0
 
 
+def test_lists_of_neighbours_grow_in_number_not_in_length(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(neighbours, "SAMPLE", 300)
+    monkeypatch.setattr(neighbours, "CELL_SIZE", 50)
+    monkeypatch.setattr(neighbours, "LIST_SIZE", 40)
+    monkeypatch.setattr(neighbours, "SEEDS", 10)
+    vectors, lengths = np.random.default_rng(6).normal(size=(16_000, 4)), []
+    for n in (2000, 16_000):
+        where = str(tmp_path / str(n))
+        monkeypatch.setattr(neighbours, "new_run_dir", lambda *_: where)
+        table = spark.createDataFrame([(k, x.tolist()) for k, x in enumerate(vectors[:n])], "vec_id long, embedding array<double>")
+        found = nearest(table, table.filter("vec_id < 40"), k=10).groupBy("query_id").agg(F.collect_list("vec_id").alias("ids")).collect()
+        scores = vectors[:40] @ vectors[:n].T
+        scores[np.arange(40), np.arange(40)] = -np.inf
+        best = np.argsort(-scores, 1)[:, :10]
+        assert sum(len(set(best[x.query_id].tolist()) & set(x.ids)) for x in found) >= 0.9 * 400
+        sizes = spark.read.parquet(where).select(F.explode("lists")).groupBy("col").count()
+        lengths.append(sizes.agg(F.mean("count")).first()[0])
+    assert max(lengths) < 1.5 * min(lengths)
+
+
+def test_vectors_of_two_lengths_are_refused(spark):
+    table = spark.createDataFrame([(1, [1.0, 2.0]), (2, [1.0])], "vec_id long, embedding array<double>")
+    with pytest.raises(Exception, match="different lengths"):
+        nearest(table, table).count()
+
+
 def test_preference_examples_share_their_prompt(spark):
     # turns made up for the test
     rows = [(1, s, 0, "user", "hi") for s in ("chosen", "rejected")] + [(1, "chosen", 1, "assistant", "yes"), (1, "rejected", 1, "assistant", None), (2, "chosen", 0, None, "x")]
