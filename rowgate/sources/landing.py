@@ -200,11 +200,16 @@ def csv_layouts(files: DataFrame, source_name: str, whole_folders: bool = True)
     """
     layout = F.struct(F.coalesce("csv_sep", F.lit(",")).alias("sep"), F.coalesce("csv_header", F.lit(False)).alias("header"))
     mine = files.filter((F.col("source_name") == source_name) & (F.upper("format") == "CSV")).select(
-        "file_name", F.regexp_extract("file_name", "^(.*)/", 1).alias("folder"), layout.alias("layout"))
-    folders = mine.groupBy("folder").agg(F.min("layout").alias("least"), F.max("layout").alias("most"))
-    path = F.when((F.col("least") == F.col("most")) & whole_folders, F.col("folder")).otherwise(F.col("file_name"))
+        "file_name", F.regexp_extract("file_name", "^(.*)/", 1).alias("path"), layout.alias("layout"))
+    if whole_folders:
+        alike = F.min("layout") == F.max("layout")
+        named = F.when(~alike, F.collect_list(F.struct(F.col("file_name").alias("path"), "layout")))
+        folders = mine.groupBy("path").agg(F.min("layout").alias("layout"), named.alias("named"))
+        mine = folders.select(F.inline(F.coalesce("named", F.array(F.struct("path", "layout")))))
+    else:
+        mine = mine.select(F.col("file_name").alias("path"), "layout")
     found: dict[tuple[str, bool], list[str]] = {}
-    for row in mine.join(folders, "folder").select("layout", path.alias("path")).distinct().toLocalIterator():
+    for row in mine.collect():
         found.setdefault((row.layout.sep, row.layout.header), []).append(row.path)
     return [(*key, sorted(found[key])) for key in sorted(found)]
 
