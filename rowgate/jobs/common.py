@@ -119,8 +119,8 @@ def person_rows(spark: SparkSession, tables_dir: str, files: DataFrame | None =
     both["paths"] = [f"landing/{s}/" for s in JSON_SOURCES]
     if files is not None:
         path = F.regexp_extract("file_name", "^(.*)/", 1) if whole_folders else F.col("file_name")
-        wanted = files.filter(F.col("source_name").isin(*JSON_SOURCES)).select(path.alias("path")).distinct()
-        both["paths"] = [row.path for row in wanted.collect()]
+        wanted = files.filter(F.col("source_name").isin(*JSON_SOURCES)).select(path.alias("path"))
+        both["paths"] = [row.path for row in (wanted.distinct() if whole_folders else wanted).collect()]
     csv_rows = read_csv_by_layout(spark, table(spark, tables_dir, "landing_files") if files is None else files, root, "agency_people",
                                   PERSON_SCHEMA, with_file_path=True, whole_folders=whole_folders)
     cols = ["file_path", POSITION, *PERSON_COLUMNS]

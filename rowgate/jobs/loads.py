@@ -83,7 +83,7 @@ class ArrivalLoads:
     def load(self, day: dt.date, sinks: list[dict] | None = None) -> None:
         """Take all files that arrived by the end of ``day`` and aren't in the ledger; of redelivered ones only the entry."""
         new = repeated_files(self.ledger.new_files(self.files.filter(F.col("load_day") <= day)), self.ledger.entries())
-        new = new.checkpoint()
+        new = self.spark.createDataFrame(new.toArrow())  # a row per file of the day; their names are needed here to read them
         fresh = new.filter("repeats is null")
         rows = person_rows(self.spark, self.tables_dir, fresh, whole_folders=False).withColumn("file_name", landing_file_name(F.col("file_path")))
         people = rows.join(fresh.select("file_name", "file_id"), "file_name").select("file_id", *PERSON_COLUMNS)

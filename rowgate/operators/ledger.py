@@ -18,6 +18,7 @@ class FileLedger:
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: str = "file_id"):
         self.spark, self.path, self.schema, self.key = spark, path, schema, key
+        self.columns = spark.createDataFrame([], schema).columns
 
     def entries(self) -> DataFrame:
         """All listed files, with the ``load`` that took them."""
@@ -31,8 +32,7 @@ class FileLedger:
 
     def add(self, load: str, files: DataFrame) -> None:
         """List the files of a load whose rows are all written."""
-        columns = self.spark.createDataFrame([], self.schema).columns
-        files.select(*columns).write.mode("overwrite").parquet(join(self.path, f"load={load}"))
+        files.select(*self.columns).write.mode("overwrite").parquet(join(self.path, f"load={load}"))
 
 
 def file_fingerprints(lines: DataFrame) -> DataFrame:
