@@ -121,14 +121,17 @@ def person_rows(spark: SparkSession, tables_dir: str, files: DataFrame | None =
         path = F.regexp_extract("file_name", "^(.*)/", 1) if whole_folders else F.col("file_name")
         wanted = files.filter(F.col("source_name").isin(*JSON_SOURCES)).select(path.alias("path"))
         both["paths"] = [row.path for row in (wanted.distinct() if whole_folders else wanted).collect()]
+    cols = ["file_path", POSITION, *PERSON_COLUMNS]
+    json_rows = None
+    if both["paths"]:
+        rows = _with_position(read_source(spark, both, root, "file_path"))
+        json_rows = rows.select(landing_source(F.col("file_path")).alias("source_name"), *cols)
+        if files is not None and files.filter(F.col("source_name").isin(*CSV_SOURCES)).isEmpty():
+            return json_rows
     csv_rows = read_csv_by_layout(spark, table(spark, tables_dir, "landing_files") if files is None else files, root, "agency_people",
                                   PERSON_SCHEMA, with_file_path=True, whole_folders=whole_folders)
-    cols = ["file_path", POSITION, *PERSON_COLUMNS]
     tagged = _with_position(csv_rows).select(F.lit("agency_people").alias("source_name"), *cols)
-    if not both["paths"]:
-        return tagged
-    json_rows = _with_position(read_source(spark, both, root, "file_path"))
-    return json_rows.select(landing_source(F.col("file_path")).alias("source_name"), *cols).unionByName(tagged)
+    return tagged if json_rows is None else json_rows.unionByName(tagged)
 
 
 def utc_day(ts_col: Column) -> Column:
