@@ -37,6 +37,8 @@ SURE_SHARED = 64
 ROUNDS = 12
 #: Sets that one task holds of a block; larger blocks are dealt out as pairs of such parts.
 PART_SIZE = 4000
+#: Keys with more than this share of all rows are joined by broadcast; there are fewer than its inverse.
+HOT_SHARE = 0.001
 #: Bits of the filters that tell tasks which ids to take up: 16 MB each, however many ids there are.
 FILTER_BITS = 1 << 27
 
@@ -166,6 +168,17 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _join_hot_keys(rows: DataFrame, values: DataFrame, keys: list[str], total: int) -> DataFrame:
+    """``rows`` with the columns of ``values``, which has one row and the number of its rows, ``held``, for each key.
+
+    The rows of a hot key stay where they are, as its few values are sent to all tasks; other keys meet by shuffle.
+    """
+    hot = F.col("held") > HOT_SHARE * total
+    frequent = F.broadcast(values.filter(hot).drop("held"))
+    rest = rows.join(frequent, keys, "left_anti").join(values.filter(~hot).drop("held"), keys)
+    return rows.join(frequent, keys).unionByName(rest)
+
+
 class SignatureTree:
     """Levels of nodes over some sets, leaves first; each node has its sets' OR-ed bitmaps, sizes and component."""
 
@@ -305,18 +318,24 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, threshold: float = THRE
 
     suspect = (F.col("n_shingles") > 0) & (F.length("repeated") / 4 >= F.col("n_half") - _may_lack(F.col("n_shingles"), threshold))
     profiles = stored(_profiles(keyed, width).select("id", "n_shingles", "digest", suspect.alias("suspect")), "profiles")
-    suspects = profiles.filter("suspect and id is not null")
-    same = suspects.groupBy("digest", "n_shingles").agg(F.min("id").alias("first"))
-    copies = stored(suspects.join(same, ["digest", "n_shingles"]).select("id", F.col("first")), "copies").distinct()
-    firsts = copies.filter("id = first").select("id").distinct()
+    suspects = profiles.filter("suspect and id is not null").select("id", "digest", "n_shingles")
+    n_suspects = suspects.count()
+    same = stored(suspects.groupBy("digest", "n_shingles").agg(F.min("id").alias("first"), F.count("*").alias("held")), "same")
+    copies = stored(_join_hot_keys(suspects, same, ["digest", "n_shingles"], n_suspects).select("id", "first"), "copies")
+    firsts = same.select(F.col("first").alias("id")).distinct()
     repeated = suspects.groupBy("id").count().filter("count > 1")
     found = stored(_sets(keyed.filter("id is not null"), width, threshold, _id_filter(firsts), _id_filter(repeated)), "sets")
     sets = found.filter("not again").unionByName(found.filter("again").dropDuplicates(["id", "tokens"]))
 
     blocks = stored(_blocks(sets, threshold).join(firsts, "id", "left_semi"), "blocks")
     links = stored(_links(_merged_blocks(blocks), sets, threshold), "links")
-    groups = components(links.unionByName(copies.select(F.col("first").alias("a"), F.col("id").alias("b"))))
-    return profiles.join(groups, "id", "left").select(F.col("id").alias(doc_id), "n_shingles", F.coalesce("component", "id").alias("component_id"))
+    # an id with one text has the group of that text's first id; one with several joins the groups of all
+    bridges = copies.join(repeated.select("id"), "id", "left_semi").select(F.col("first").alias("a"), F.col("id").alias("b"))
+    groups = components(links.unionByName(bridges)).withColumnsRenamed({"id": "first"})
+    sizes = same.groupBy("first").agg(F.sum("held").alias("held"))
+    labels = sizes.join(groups, "first", "left").select("first", F.coalesce("component", "first").alias("component"), "held")
+    found = _join_hot_keys(copies, stored(labels, "labels"), ["first"], n_suspects).groupBy("id").agg(F.min("component").alias("component"))
+    return profiles.join(found, "id", "left").select(F.col("id").alias(doc_id), "n_shingles", F.coalesce("component", "id").alias("component_id"))
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

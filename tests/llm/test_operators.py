@@ -54,9 +54,10 @@ def shingles(text):
     return {tuple(w[k : k + 5]) for k in range(len(w) - 4)} if len(w) >= 5 else {tuple(w)} - {()}
 
 
-@pytest.mark.parametrize("part_size", [4000, 2])
-def test_near_duplicates_equal_all_pairs(docs, empty, monkeypatch, part_size):
+@pytest.mark.parametrize(("part_size", "hot_share"), [(4000, 0.001), (2, 0.15)])
+def test_near_duplicates_equal_all_pairs(docs, empty, monkeypatch, part_size, hot_share):
     monkeypatch.setattr(joins, "PART_SIZE", part_size)
+    monkeypatch.setattr(joins, "HOT_SHARE", hot_share)
     sets = [shingles(x) for x in TEXTS]
     group = list(range(len(TEXTS)))
     for a in range(len(TEXTS)):
@@ -79,6 +80,16 @@ def test_near_duplicates_link_short_near_copies(spark):
     assert {x.doc_id: x.component_id for x in joins.near_duplicates(rows).collect()} == {k: k % 200 for k in range(400)}
 
 
+@pytest.mark.parametrize("hot_share", [0.001, 0.2, 1])
+def test_an_id_with_several_texts_joins_their_groups(spark, monkeypatch, hot_share):
+    monkeypatch.setattr(joins, "HOT_SHARE", hot_share)
+    a, b, c, d, e = (sentence(k, 40) for k in range(5))
+    rows = [(1, a), (2, a), (3, b), (4, b), (2, b), (5, c), (6, c), (6, d), (7, d), (8, e), (9, e), (9, e), (None, e), (10, None)]
+    got = joins.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    smallest = {1: 1, 2: 1, 3: 1, 4: 1, 5: 5, 6: 5, 7: 5, 8: 8, 9: 8, 10: 10, None: None}
+    assert sorted(map(str, ((x.doc_id, x.component_id) for x in got))) == sorted(map(str, ((k, smallest[k]) for k, _ in rows)))
+
+
 def test_signature_tree_keeps_every_similar_pair():
     random = np.random.default_rng(3)
     tokens = [np.unique(random.integers(0, 1 << 60, 60, dtype=np.uint64)) for _ in range(40)]
