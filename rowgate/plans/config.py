@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from rowgate.errors import (
     ERROR_PROCESSING_SINK,
@@ -172,14 +173,18 @@ def _check_sinks(doc: dict, sources: list[dict], step_names: list[str],
                     raise ConfigError(ERROR_PROCESSING_SINK, f"{label}: overwrite of source path {p!r}")
 
 
-def check_overwrites(doc: dict, source_root: str | None, sink_root: str | None) -> None:
-    """Refuse to overwrite a folder that is, holds or lies in the path of a source: the write would delete the input."""
+def check_overwrites(doc: dict, source_root: str | None, sink_root: str | None, read_files: Iterable[str] = ()) -> None:
+    """Refuse to overwrite a folder that is, holds or lies in the path of a source: the write would delete the input.
+
+    ``read_files`` are further files that the run reads; no overwritten folder may hold them.
+    """
+    files = {normalize(unquote(f)) for f in read_files}
     sources = [_protected(normalize(resolve(source_root, p))) for s in doc["sources"] for p in _paths(s["paths"])]
     for sink in doc["sinks"]:
         if str(sink.get("saveMode") or "OVERWRITE").lower().startswith("overwrite"):
             for p in _paths(sink["paths"]):
                 target = normalize(resolve(sink_root, p))
-                if any(_inside(target, s) or _inside(s, target) for s in sources):
+                if any(_inside(target, s) or _inside(s, target) for s in sources) or any(_inside(f, target) for f in files):
                     raise ConfigError(ERROR_PROCESSING_SINK, f"'{sink.get('name', 'unknown')}': overwriting {p!r} would delete a source")
 
 

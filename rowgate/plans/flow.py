@@ -111,7 +111,7 @@ def run_flow(spark: SparkSession, config: object, *, steps: dict[str, Step] | No
     sink_root = sink_root if sink_root is not None else source_root
     doc = checked(config, steps, source_root, sink_root, bound)
     try:
-        check_overwrites(doc, source_root, sink_root)
+        check_overwrites(doc, source_root, sink_root, (f for table in (bound or {}).values() for f in table.inputFiles()))
     except ConfigError as fault:
         raise fault.as_engine_error() from fault
     tables = build_tables(spark, doc, steps=steps, run_ts=run_ts, source_root=source_root,

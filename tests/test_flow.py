@@ -95,3 +95,18 @@ def test_nothing_stays_cached_after_a_run(spark, tmp):
     result = run_flow(spark, flow(inbox(tmp), targets={"ok": os.path.join(tmp, "a"), "all": os.path.join(tmp, "b")}))
     assert not result.tables["staff"].is_cached
     assert run_flow(spark, {"sources": [], "transformations": [], "sinks": []}).tables == {}
+
+
+@pytest.mark.parametrize("mode", ["OVERWRITE", "APPEND"])
+def test_files_of_a_callers_table_are_not_overwritten(spark, tmp, mode):
+    where = os.path.join(tmp, "kept rows")
+    spark.range(3).write.parquet(os.path.join(where, "part=1"))
+    sink = {"input": "mine", "name": "out", "type": "all", "paths": [where], "format": "parquet", "saveMode": mode}
+    doc = {"sources": [], "transformations": [], "sinks": [sink]}
+    bound = {"mine": spark.read.parquet(os.path.join(where, "part=1"))}
+    if mode == "APPEND":
+        assert run_flow(spark, doc, bound=bound).tables["mine"].count() == 3
+    else:
+        with pytest.raises(Exception, match="Error processing sink"):
+            run_flow(spark, doc, bound=bound)
+        assert spark.read.parquet(os.path.join(where, "part=1")).count() == 3
