@@ -24,3 +24,20 @@ def test_rows_with_missing_or_repeated_ids_are_judged_for_themselves(spark, tmp)
     spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp}/benchmark.parquet")
     kept = pipeline.drop_benchmark_documents(spark, docs, tmp).collect()
     assert sorted((x.doc_id or 0, x.text or "") for x in kept) == [(0, ""), (5, other), (5, other), (7, third)]
+
+
+def test_last_stages_redact_and_pack(spark):
+    docs = documents(spark, [(1, "mail a.b@mail.example.com now"), (2, "no data"), (2, ""), (None, None)])
+    clean = pipeline.redact_personal_data(spark, docs, "")
+    assert clean.columns == pipeline.COLUMNS
+    assert sorted((x.doc_id or 0, x.text or "", x.n_chars or 0) for x in clean.collect()) == [(0, "", 0), (1, "mail <email> now", 16), (2, "", 0), (2, "no data", 7)]
+    pieces = pipeline.pack_sequences(spark, clean, "").collect()
+    assert len(pieces) == 4 and sorted(x.offset for x in pieces)[0] == 0
+    assert max(x.offset + x.length for x in pieces) == sum(x.doc_tokens for x in pieces) == sum(len(x.ids) // 4 for x in pieces)
+
+
+def test_every_stage_takes_an_empty_table(spark, tmp):
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp}/benchmark.parquet")
+    nothing = documents(spark, [(1, "a")]).limit(0)
+    for _, stage in pipeline.STAGES:
+        assert stage(spark, nothing, tmp).count() == 0
