@@ -7,8 +7,8 @@ The checks run in a fixed order and the first fault wins:
    a list of ``{field, type}`` with one of the twelve type names in any case;
    no name twice (``Error reading sources``);
 3. steps, in order: a known ``type`` (``Unknown transformation rule``); an
-   ``input`` naming a source or an earlier step (``Unknown transformation
-   input``); known rules (``Unknown validation rule``); known functions
+   ``input`` naming a source or one earlier step (``Unknown transformation
+   input``, also where two earlier steps have that name); known rules (``Unknown validation rule``); known functions
    (``Unknown function``);
 4. sinks: type ``ok``, ``ko`` or ``all``, a known input, paths given, and no
    overwrite onto or inside a source path (``Error processing sink``).
@@ -110,7 +110,7 @@ def _check_steps(doc: dict, source_names: set, step_types: Iterable[str]) -> lis
         if not isinstance(stype, str) or stype not in known_types:
             raise ConfigError(UNKNOWN_STEP_TYPE, f"{stype}", ValueError)
         src = step.get("input")
-        if not isinstance(src, str) or (src not in source_names and src not in step_names):
+        if not isinstance(src, str) or (src not in source_names and step_names.count(src) != 1):
             raise ConfigError(UNKNOWN_STEP_INPUT, f"{src}", ValueError)
         params = step.get("params") or {}
         if not isinstance(params, dict):
@@ -161,7 +161,7 @@ def _check_sinks(doc: dict, sources: list[dict], step_names: list[str],
         if sink.get("type") not in SINK_TYPES:
             raise ConfigError(ERROR_PROCESSING_SINK, f"{label}: sink type must be 'ok', 'ko' or 'all'")
         if sink.get("input") not in known:
-            raise ConfigError(ERROR_PROCESSING_SINK, f"{label}: unknown input {sink.get('input')!r}")
+            raise ConfigError(ERROR_PROCESSING_SINK, f"{label}: input {sink.get('input')!r} is unknown or names several steps")
         paths = _paths(sink.get("paths"))
         if paths is None:
             raise ConfigError(ERROR_PROCESSING_SINK, f"{label}: no paths")
@@ -204,7 +204,8 @@ def check_config(body: object, step_types: Iterable[str] | None = None,
     if names & bound:
         raise ConfigError(ERROR_READING_SOURCES, f"source names {sorted(names & bound)} given twice")
     step_names = _check_steps(doc, names | bound, types)
-    _check_sinks(doc, sources, step_names + sorted(bound), source_root,
+    clear = [n for n in step_names if step_names.count(n) == 1]
+    _check_sinks(doc, sources, clear + sorted(bound), source_root,
                  sink_root if sink_root is not None else source_root)
     return doc
 

@@ -60,10 +60,20 @@ def test_sources_are_never_overwritten(spark, tmp, place):
 @pytest.mark.parametrize("wrong, phrase", [
     (step("sort_rows", "staff"), "Unknown transformation rule"),
     (stamp("visitors", "at"), "Unknown transformation input"),
+    ([stamp("staff", "a", "twin"), stamp("staff", "b", "twin"), stamp("twin", "c")], "Unknown transformation input"),
 ])
 def test_unknown_parts_are_named(spark, tmp, wrong, phrase):
     with pytest.raises(ValueError, match=phrase):
-        build_tables(spark, flow(inbox(tmp), [wrong]))
+        build_tables(spark, flow(inbox(tmp), wrong if isinstance(wrong, list) else [wrong]))
+
+
+def test_a_sink_names_one_table(spark, tmp):
+    doc = flow(inbox(tmp), [stamp("staff", "a", "twin"), stamp("staff", "b", "twin")], {"all": os.path.join(tmp, "out")})
+    doc["sinks"][0]["input"] = "twin"
+    with pytest.raises(Exception, match="names several steps"):
+        run_flow(spark, doc)
+    doc["sinks"][0]["input"] = "staff"
+    assert run_flow(spark, doc).tables["staff"].columns[3:] == ["a", "b"]
 
 
 def test_a_step_on_a_named_step_starts_a_branch(spark, tmp):
