@@ -188,12 +188,13 @@ def label_languages(docs: DataFrame, model: LanguageModel | None, text: str = "t
     ``lang_pred`` or ``score`` are replaced. Every row is judged for itself.
     """
     keep = [x for x in (docs.columns if keep is None else keep) if x not in ("lang_pred", "score")]
+    judged = text if text in keep else "judged text"  # no text travels twice
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sent.value
-        for part in text_slices(batches, "judged text"):
-            texts = part["judged text"]
+        for part in text_slices(batches, judged):
+            texts = part[judged]
             names, scores = [UNKNOWN] * part.num_rows, np.zeros(part.num_rows)
             words = letter_words(texts)
             if model is not None and len(words.hashes):
@@ -207,7 +208,8 @@ def label_languages(docs: DataFrame, model: LanguageModel | None, text: str = "t
             yield pa.record_batch([*(part[x] for x in keep), pa.array(names), pa.array(scores)], names=[*keep, "lang_pred", "score"])
 
     schema = T.StructType([*(docs.schema[x] for x in keep), T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
-    return docs.select(*(F.col(f"`{x}`") for x in keep), F.col(text).alias("judged text")).mapInArrow(label, schema)
+    columns = [F.col(f"`{x}`") for x in keep]
+    return docs.select(*columns, *([] if text in keep else [F.col(text).alias(judged)])).mapInArrow(label, schema)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

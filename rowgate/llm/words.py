@@ -173,3 +173,5 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: i
             end = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
             yield batch.slice(start, end - start)
             start = end
+        del batch
+    pa.default_memory_pool().release_unused()  # the worker lives on, beside stages that need no Python

@@ -260,3 +260,9 @@ def test_preference_examples_share_their_prompt(spark):
     assert got[1].chosen == "<|assistant|>\nyes<|end|>\n" and got[1].rejected == "<|assistant|>\n<|end|>\n"
     assert [tuple(x) for x in got[1].chosen_mask] == [(14, False), (11, True)]
     assert (got[2].prompt, got[2].rejected, got[2].rejected_mask) == ("", "", [])
+
+
+def test_language_labels_send_each_text_once(spark):
+    docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
+    plan = label_languages(docs, None)._jdf.queryExecution().optimizedPlan().toString()
+    assert "judged text" not in plan
