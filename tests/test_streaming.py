@@ -3,7 +3,7 @@ import os
 from conftest import write_lines
 from fixtures import BROKEN, READABLE, accepted, expected, lines
 from rowgate.jobs.common import PERSON_FIELDS
-from rowgate.streaming.ingest_stream import start_ingest_stream
+from rowgate.streaming.ingest_stream import few_listing_tasks, start_ingest_stream
 
 STANDARD = [{"field": "office", "validations": ["notEmpty"]}, {"field": "age", "validations": ["notNull"]}]
 STAMP = [{"name": "dt", "function": "current_timestamp"}]
@@ -46,3 +46,18 @@ def test_a_replayed_batch_does_not_duplicate_rows(spark, tmp):
     write(first, 0)
     assert spark.read.parquet(ok).count() == 2 and spark.read.parquet(ko).count() == 2
     assert sorted(r.batch for r in spark.read.parquet(ok).collect()) == [0, 1]
+
+
+def test_new_files_are_looked_up_in_few_tasks(spark, tmp):
+    most = 4 * spark.sparkContext.defaultParallelism
+    for k in range(max(most, 32) + 1):  # up to 32 paths Spark starts no tasks
+        write_lines(os.path.join(tmp, "landing", "hq_people", "ingest_date=2026-01-01", f"{k}.json"), lines(READABLE[:1]))
+    source = {"name": "p", "format": "json", "schema": PERSON_FIELDS, "paths": [os.path.join(tmp, "landing", "hq_people", "*")]}
+    ok, ko, chk = (os.path.join(tmp, n) for n in ("ok", "ko", "chk"))
+    with few_listing_tasks(spark):
+        query = start_ingest_stream(spark, source, STANDARD, STAMP, ok, ko, chk, ok_format="parquet", ko_format="parquet", available_now=True)
+        query.awaitTermination()
+    assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism") == "10000"
+    status = spark.sparkContext.statusTracker()
+    stages = [status.getStageInfo(s) for j in status.getJobIdsForGroup(str(query.runId)) for s in status.getJobInfo(j).stageIds]
+    assert 0 < max(s.numTasks for s in stages if s) <= most
