@@ -77,22 +77,15 @@ def pack(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_LENGTH, end_id:
     bases = totals.select("part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("base"))
     placed = ids.join(F.broadcast(bases), "part").select("id", (F.col("base") + F.col("place")).alias("place"), "n_tokens", "ids")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            place, size = batch["place"].to_numpy(), batch["n_tokens"].to_numpy()
-            pieces = (place + size - 1) // length - place // length + 1
-            doc = np.repeat(np.arange(batch.num_rows), pieces)
-            sequence = place[doc] // length + np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-            start = np.maximum(sequence * length, place[doc])
-            end = np.minimum((sequence + 1) * length, (place + size)[doc])
-            data = batch["ids"].to_pylist()
-            own = (start - place[doc]).tolist()
-            cuts = [data[d][4 * a : 4 * (a + n)] for d, a, n in zip(doc.tolist(), own, (end - start).tolist(), strict=True)]
-            columns = [batch["id"].take(pa.array(doc)), own, end - start, size[doc], sequence, start % length]
-            yield pa.record_batch([columns[0], *(pa.array(x, pa.int64()) for x in columns[1:]), pa.array(cuts, pa.binary())], names=[doc_id, "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
-
-    kind = docs.schema[doc_id].dataType.simpleString()
-    return placed.mapInArrow(cut, f"`{doc_id}` {kind}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
+    # Spark cuts the ids itself, row by row, so no batch of them is copied to Python workers and back
+    first, last = F.expr(f"place div {length}"), F.expr(f"(place + n_tokens - 1) div {length}")
+    pieces = placed.withColumn("sequence_id", F.explode(F.sequence(first, last)))
+    begin = F.greatest(F.col("sequence_id") * length, "place")
+    end = F.least((F.col("sequence_id") + 1) * length, F.col("place") + F.col("n_tokens"))
+    start, size = begin - F.col("place"), end - begin
+    return pieces.select(
+        F.col("id").alias(doc_id), start.alias("start"), size.alias("length"), F.col("n_tokens").alias("doc_tokens"), "sequence_id",
+        (begin % length).alias("offset"), F.substring("ids", (4 * start + 1).cast("int"), (4 * size).cast("int")).alias("ids"))
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

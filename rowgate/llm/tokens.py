@@ -19,7 +19,7 @@ from rowgate.llm.repeats import from_planes, to_planes
 from rowgate.llm.words import mix, split_words, text_buffer, text_slices
 
 #: Words encoded by one library call; bounds the memory of its results.
-ENCODE_AT_ONCE = 20_000
+ENCODE_AT_ONCE = 2_000
 #: Bytes of text whose distinct words travel together.
 COUNT_SLICE_BYTES = 4 << 20
 

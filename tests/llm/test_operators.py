@@ -266,3 +266,13 @@ def test_language_labels_send_each_text_once(spark):
     docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
     plan = label_languages(docs, None)._jdf.queryExecution().optimizedPlan().toString()
     assert "judged text" not in plan
+
+
+def test_packing_cuts_stored_ids_without_python_workers(spark):
+    docs = spark.createDataFrame([(1, "some words " * 40), (2, None), (3, "a few more")], "doc_id long, text string").coalesce(1)
+    pieces = pack(docs, TOKENIZER, length=16)
+    assert "MapInArrow" not in pieces._jdf.queryExecution().optimizedPlan().toString()
+    rows = sorted(pieces.collect(), key=lambda x: (x.sequence_id, x.offset))
+    assert all(x.length == len(x.ids) // 4 == min(16 - x.offset, x.doc_tokens - x.start) for x in rows)
+    whole = b"".join(x.ids for x in sorted(pack(docs, TOKENIZER, length=4096).collect(), key=lambda x: x.offset))
+    assert b"".join(x.ids for x in rows) == whole and len(rows) > 5
